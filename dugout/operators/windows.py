@@ -2,8 +2,8 @@
 
 A window partitioned by the entity alone puts all of an entity's rows in one task, so a
 team that plays in every league, or a user with a third of all events, would serialise
-the job. Here every entity is cut into periods of its ordering date (a year, or a day
-for an entity-year that holds more than ``split_rows`` rows) and each period also
+the job. Here an entity that holds more than ``split_rows`` rows is cut into periods of its
+ordering date (days) and each period also
 receives copies of the ``back`` rows that precede it and the ``ahead`` rows that follow
 it. A window partitioned by ``(entity, period)`` then sees the same neighbours as one
 partitioned by the entity, for any frame reaching at most ``back`` rows behind and
@@ -22,9 +22,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Rows of one entity within one year above which that year is split by day.
+# Rows of one entity above which its windows are split by day.
 SPLIT_ROWS = 1_000_000
-# Entity-years listed by name in the plan; beyond this every entity is split by day,
+# Heavy entities listed by name in the plan; beyond this every entity is split by day,
 # which is just as exact and only copies more neighbour rows.
 MAX_SPLIT_KEYS = 10_000
 
@@ -32,31 +32,32 @@ PART = "_part"
 OWN = "_own"
 
 
-def _entity_key(entity: Sequence[str], period: Column) -> Column:
-    return F.to_json(F.struct(*[F.col(c) for c in entity], period.alias("_p")))
+def _entity_key(entity: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*[F.col(c) for c in entity]))
 
 
-def period_of(df: DataFrame, entity: Sequence[str], date_col: str, split_rows: int = SPLIT_ROWS) -> Column:
-    """Period of each row: the year of ``date_col``, or the day for the heavy entity-years.
+def period_of(df: DataFrame, entity: Sequence[str], date_col: str, split_rows: int = SPLIT_ROWS) -> Column | None:
+    """Period of each row: one period for an ordinary entity, the day of ``date_col``
+    for an entity holding more than ``split_rows`` rows. ``None`` when no entity is
+    heavy, so windows can simply be partitioned by the entity.
 
-    The heavy entity-years are found with one aggregate of two columns; their number
-    is bounded by ``rows / split_rows`` and checked before it is put into the plan.
+    The heavy entities are found with one aggregate over the entity columns; their
+    number is at most ``rows / split_rows`` and is checked before it enters the plan.
     """
-    year = F.year(F.col(date_col)).cast("bigint")
     day = F.datediff(F.col(date_col).cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
     heavy = (
-        df.groupBy(*entity, year.alias("_y")).count()
+        df.groupBy(*entity).count()
         .where(F.col("count") > split_rows)
-        .select(_entity_key(entity, F.col("_y")).alias("k"))
+        .select(_entity_key(entity).alias("k"))
         .limit(MAX_SPLIT_KEYS + 1)
         .collect()
     )
     if not heavy:
-        return year
+        return None
     if len(heavy) > MAX_SPLIT_KEYS:
         return day
     keys = [r["k"] for r in heavy]
-    return F.when(_entity_key(entity, year).isin(keys), day).otherwise(year)
+    return F.when(_entity_key(entity).isin(keys), day).otherwise(F.lit(-1).cast("bigint"))
 
 
 @dataclass
@@ -105,10 +106,11 @@ def entity_frame(
     entity, order = list(entity), list(order)
     if period is None:
         period = period_of(df, entity, date_col or order[0], split_rows)
-    base = df.withColumn(PART, period)
+    split = period is not None
+    base = df.withColumn(PART, period if split else F.lit(0).cast("bigint"))
     cols = base.columns
     pieces = [base.withColumn(OWN, F.lit(True))]
-    if back or ahead:
+    if split and (back or ahead):
         parts = base.select(*entity, PART).distinct()
         parts = parts.withColumn("_pidx", F.row_number().over(Window.partitionBy(*entity).orderBy(PART)))
         for k, descending in ((back, True), (ahead, False)):
@@ -195,7 +197,7 @@ def positions(
     """
     entity, order = list(entity), list(order)
     period = period_of(df, entity, order[0])
-    base = df.withColumn(PART, period)
+    base = df.withColumn(PART, period if period is not None else F.lit(0).cast("bigint"))
     sizes = base.groupBy(*entity, PART).count()
     before = F.sum("count").over(Window.partitionBy(*entity).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.withColumn("_before", F.coalesce(before, F.lit(0))).drop("count")
