@@ -40,7 +40,7 @@ try:
 except (ImportError, AttributeError):
     pass
 
-ROWS_PER_SHARD = 4096
+ROWS_PER_SHARD = 8192
 
 ROUND_SCHEMA = T.StructType([
     T.StructField("shard", T.IntegerType()),
@@ -107,8 +107,10 @@ def fit(
         .checkpoint(eager=True)
     )
     weights = np.array(start, dtype=np.float64)
-    m, v, t = np.zeros_like(weights), np.zeros_like(weights), 0
     result = FitResult(weights, train_rows=n_train, test_rows=n_test)
+    if shards == 1:
+        return _fit_one_shard(prepared, result, n_in, layers, epochs, batch, lr, dropout, seed)
+    m, v, t = np.zeros_like(weights), np.zeros_like(weights), 0
     train_losses: list[float] = []
     sc = spark.sparkContext
     for e in range(1, epochs + 2):
@@ -123,17 +125,13 @@ def fit(
             pdf = pd.concat(frames, ignore_index=True)
             for shard, part in pdf.groupby("shard", sort=True):
                 tr, te = part[part["split"] == "train"], part[part["split"] == "test"]
-                xt = _matrix(te, n_in)
-                vsse = 0.0
-                if len(te):
-                    err = network.forward(w0, xt, n_in, layers) - te["label"].to_numpy()
-                    vsse = float(err @ err)
-                w, opt, sse, seen, steps = w0.copy(), None, 0.0, 0, 0
+                vsse = _sse(w0, te, n_in, layers)
+                w, opt, sse, steps = w0.copy(), None, 0.0, 0
                 if train_now and len(tr):
                     rng = np.random.default_rng([seed, e, int(shard)])
                     opt = network.Adam(len(w), lr=lr, m=m0.copy(), v=v0.copy(), t=t0)
-                    sse, seen, steps = network.train_epoch(w, opt, _matrix(tr, n_in), tr["label"].to_numpy(),
-                                                           n_in, layers, batch, dropout, rng)
+                    sse, _, steps = network.train_epoch(w, opt, _matrix(tr, n_in), tr["label"].to_numpy(),
+                                                        n_in, layers, batch, dropout, rng)
                 yield pd.DataFrame({
                     "shard": [int(shard)], "n": [len(tr)], "sse": [sse], "steps": [steps],
                     "vn": [len(te)], "vsse": [vsse],
@@ -150,24 +148,69 @@ def fit(
         if not train_now:
             result.test_mse = vsse / vn if vn else None
             break
-        n = sum(r["n"] for r in out)
-        seen = sum(r["sse"] for r in out)
-        steps = [r["steps"] for r in out if r["n"]]
         trained = [r for r in out if r["steps"]]
         if trained:
             total = sum(r["n"] for r in trained)
             weights = sum(np.frombuffer(r["w"]) * (r["n"] / total) for r in trained)
             m = sum(np.frombuffer(r["m"]) * (r["n"] / total) for r in trained)
             v = sum(np.frombuffer(r["v"]) * (r["n"] / total) for r in trained)
-            t += int(round(sum(steps) / len(steps)))
-            result.steps += sum(steps)
+            t += int(round(sum(r["steps"] for r in trained) / len(trained)))
+            result.steps += sum(r["steps"] for r in trained)
         rows_seen = sum(r["steps"] for r in out) * batch
-        train_losses.append(seen / rows_seen if rows_seen else float("nan"))
-        del n
+        train_losses.append(sum(r["sse"] for r in out) / rows_seen if rows_seen else float("nan"))
     result.weights = np.asarray(weights)
     return result
 
 
+def _sse(w: np.ndarray, rows: pd.DataFrame, n_in: int, layers) -> float:
+    if not len(rows):
+        return 0.0
+    err = network.forward(w, _matrix(rows, n_in), n_in, layers) - rows["label"].to_numpy()
+    return float(err @ err)
+
+
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("epoch", T.IntegerType()),
+    T.StructField("train_loss", T.DoubleType()),
+    T.StructField("val_loss", T.DoubleType()),
+    T.StructField("steps", T.LongType()),
+    T.StructField("w", T.BinaryType()),
+])
+
+
+def _fit_one_shard(prepared, result: FitResult, n_in, layers, epochs, batch, lr, dropout, seed) -> FitResult:
+    """One shard needs no averaging: all epochs run in a single task, which scores the
+    held-out rows after each epoch."""
+    start = result.weights
+    bc = prepared.sparkSession.sparkContext.broadcast(start)
+
+    def run(batches):
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        tr, te = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
+        w = bc.value.copy()
+        opt = network.Adam(len(w), lr=lr)
+        x, y = _matrix(tr, n_in), tr["label"].to_numpy()
+        for e in range(1, epochs + 1):
+            rng = np.random.default_rng([seed, e, 0])
+            sse, _, steps = network.train_epoch(w, opt, x, y, n_in, layers, batch, dropout, rng)
+            val = _sse(w, te, n_in, layers) / len(te) if len(te) else float("nan")
+            yield pd.DataFrame({"epoch": [e], "train_loss": [sse / (steps * batch) if steps else float("nan")],
+                                "val_loss": [val], "steps": [steps],
+                                "w": [w.tobytes() if e == epochs else b""]})
+
+    out = sorted(prepared.mapInPandas(run, HISTORY_SCHEMA).collect(), key=lambda r: r["epoch"])
+    bc.unpersist()
+    result.history = [(r["epoch"], r["train_loss"], r["val_loss"]) for r in out]
+    result.steps = sum(r["steps"] for r in out)
+    if out:
+        result.weights = np.frombuffer(out[-1]["w"]).copy()
+        result.test_mse = out[-1]["val_loss"] if result.test_rows else None
+    return result
+
+
 def score(df: DataFrame, feature_cols: Sequence[str], weights: np.ndarray, n_in: int, layers: Sequence[int],
           out: str = "pred") -> DataFrame:
     """Add ``out``: the network's prediction per row; NULL when any input is NULL.

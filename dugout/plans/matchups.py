@@ -256,16 +256,25 @@ def refreshed_features(spark, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def predict_games_range(spark, data_dir: str, start, end, strict: bool = False) -> DataFrame:
+    """Backtest ``[start, end]``. Features come from stores written to the shared folder
+    first (the daily refresh, or the leak-free recompute), so each is computed once
+    and the scoring plan starts from plain scans."""
+    from dugout.plans.features import _log, attack_features_strict, defend_features_strict, refresh_store
+    from dugout.session import fresh_path
+
     schedule, raw, models = _tables(spark, data_dir, "schedule", "boxscore_raw", "models")
     versions = newest_versions(models)
     games = slate(schedule, raw, start, end)
     if strict:
-        from dugout.plans.features import _log, attack_features_strict, defend_features_strict
-
         log = _log(spark, data_dir)
-        attack, defend = attack_features_strict(log), defend_features_strict(log)
+        stores = []
+        for name, rows in (("attack_strict", attack_features_strict(log)), ("defend_strict", defend_features_strict(log))):
+            path = fresh_path(spark, name)
+            rows.write.parquet(path)
+            stores.append(spark.read.schema(rows.schema).parquet(path))
+        attack, defend = stores
     else:
-        attack, defend = refreshed_features(spark, data_dir)
+        attack, defend = refresh_store(spark, data_dir, "attack"), refresh_store(spark, data_dir, "defend")
     return predict(games, attack, defend, versions, saved_ranges=strict)
 
 

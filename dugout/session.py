@@ -8,7 +8,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Constraint propagation infers predicates from every alias and struct field of a plan;
+# its cost grows exponentially with the wide window plans built here (seconds per join
+# at any data size) while the filters it would add are already written explicitly.
+PLAN_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
+
 DEFAULT_CONF = {
+    **PLAN_CONF,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -32,6 +38,13 @@ def build_session(master: str | None = None, app: str = "dugout", conf: dict | N
     return builder.getOrCreate()
 
 
+def tune_plans(spark: SparkSession) -> None:
+    """Apply the planner settings these jobs rely on to a session."""
+    for key, value in PLAN_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints and tables written by jobs.
 

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from dugout import schemas
 from dugout.sources.store import read_store
 
-NEWEST = [F.col("inserted_time").desc(), F.col("file_id").desc()]
+
+
+def _newest() -> list:
+    """Newest first: latest save time, then greatest id."""
+    return [F.col("inserted_time").desc(), F.col("file_id").desc()]
 
 
 def latest_model(models: DataFrame, name: str | None = None) -> DataFrame:
@@ -23,7 +27,7 @@ def latest_model(models: DataFrame, name: str | None = None) -> DataFrame:
     ``file_id``), or of ``name`` only."""
     if name is not None:
         models = models.where(F.col("model_name") == name)
-    rank = F.row_number().over(Window.partitionBy("model_name").orderBy(*NEWEST))
+    rank = F.row_number().over(Window.partitionBy("model_name").orderBy(*_newest()))
     return models.withColumn("_rn", rank).where("_rn = 1").drop("_rn")
 
 
@@ -56,8 +60,10 @@ def new_file_id(saved_at: float | None = None) -> str:
 def fetch_weights(version: DataFrame) -> dict:
     """Bring one chosen version to the driver (its size is fixed by the layer widths,
     not by the data) to broadcast it for training or scoring."""
-    row = version.select("model_name", "file_id", "features", "layers", "weights", "mins", "maxs").first()
-    return None if row is None else row.asDict()
+    table = version.select("model_name", "file_id", "features", "layers", "weights", "mins", "maxs").limit(1).toArrow()
+    if table.num_rows == 0:
+        return None
+    return {name: table.column(name)[0].as_py() for name in table.column_names}
 
 
 def model_save(spark: SparkSession, models_path: str, version: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dugout import schemas
 from dugout.functions import date_param
+from dugout.session import tune_plans
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,6 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a landed table with its explicit schema (no inference, column pruning and
     filter pushdown reach the Parquet scan)."""
+    tune_plans(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
