@@ -1,8 +1,8 @@
 """Data-parallel fitting and batch scoring of the network on Spark.
 
 Fitting follows parallel SGD with periodic model averaging (Zinkevich et al. 2010;
-McMahan et al. 2017): rows are hashed into shards once and checkpointed to the shared
-folder. Each epoch is one Spark job: every shard starts from the broadcast weights
+McMahan et al. 2017): rows are hash-partitioned by a seeded hash of their key, each
+partition is one shard, and the shards are checkpointed to the shared folder. Each epoch is one Spark job: every shard starts from the broadcast weights
 and Adam state, shuffles its rows with a generator seeded by (seed, epoch, shard),
 trains over full batches and returns its weights; the driver averages them by row
 count. The same job scores the held-out rows with the starting weights, so the
@@ -40,7 +40,7 @@ try:
 except (ImportError, AttributeError):
     pass
 
-ROWS_PER_SHARD = 8192
+ROWS_PER_SHARD = 2048
 
 ROUND_SCHEMA = T.StructType([
     T.StructField("shard", T.IntegerType()),
@@ -101,9 +101,9 @@ def fit(
     shared_dir(spark)
     prepared = (
         rows.select("features", F.col("label").cast("double").alias("label"), "split", "key")
-        .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), F.col("key")), F.lit(shards)).cast("int"))
-        .repartition(shards, "shard")
-        .sortWithinPartitions("shard", "split", "key")
+        .repartition(shards, F.xxhash64(F.lit(seed), F.col("key")))
+        .withColumn("shard", F.spark_partition_id())
+        .sortWithinPartitions("split", "key")
         .checkpoint(eager=True)
     )
     weights = np.array(start, dtype=np.float64)
@@ -115,7 +115,8 @@ def fit(
     sc = spark.sparkContext
     for e in range(1, epochs + 2):
         train_now = e <= epochs
-        bc = sc.broadcast((weights, m, v, t))
+        f32 = network.TRAIN_DTYPE
+        bc = sc.broadcast((weights.astype(f32), m.astype(f32), v.astype(f32), t))
 
         def run(batches, bc=bc, e=e, train_now=train_now):
             w0, m0, v0, t0 = bc.value
@@ -129,14 +130,15 @@ def fit(
                 w, opt, sse, steps = w0.copy(), None, 0.0, 0
                 if train_now and len(tr):
                     rng = np.random.default_rng([seed, e, int(shard)])
-                    opt = network.Adam(len(w), lr=lr, m=m0.copy(), v=v0.copy(), t=t0)
+                    opt = network.Adam(len(w), lr=lr, m=m0, v=v0, t=t0, dtype=network.TRAIN_DTYPE)
                     sse, _, steps = network.train_epoch(w, opt, _matrix(tr, n_in), tr["label"].to_numpy(),
                                                         n_in, layers, batch, dropout, rng)
                 yield pd.DataFrame({
                     "shard": [int(shard)], "n": [len(tr)], "sse": [sse], "steps": [steps],
                     "vn": [len(te)], "vsse": [vsse],
                     "w": [w.tobytes()],
-                    "m": [(opt.m if opt else m0).tobytes()], "v": [(opt.v if opt else v0).tobytes()],
+                    "m": [(opt.m if opt else m0).tobytes()],
+                    "v": [(opt.v if opt else v0).tobytes()],
                 })
 
         out = prepared.mapInPandas(run, ROUND_SCHEMA).collect()
@@ -151,9 +153,9 @@ def fit(
         trained = [r for r in out if r["steps"]]
         if trained:
             total = sum(r["n"] for r in trained)
-            weights = sum(np.frombuffer(r["w"]) * (r["n"] / total) for r in trained)
-            m = sum(np.frombuffer(r["m"]) * (r["n"] / total) for r in trained)
-            v = sum(np.frombuffer(r["v"]) * (r["n"] / total) for r in trained)
+            weights = _average(trained, "w", total)
+            m = _average(trained, "m", total)
+            v = _average(trained, "v", total)
             t += int(round(sum(r["steps"] for r in trained) / len(trained)))
             result.steps += sum(r["steps"] for r in trained)
         rows_seen = sum(r["steps"] for r in out) * batch
@@ -162,9 +164,19 @@ def fit(
     return result
 
 
+def _average(rows, field: str, total: int) -> np.ndarray:
+    """Row-count weighted mean of the shards' float32 vectors, in float64."""
+    out = None
+    for r in rows:
+        part = np.frombuffer(r[field], dtype=network.TRAIN_DTYPE).astype(np.float64) * (r["n"] / total)
+        out = part if out is None else out + part
+    return out
+
+
 def _sse(w: np.ndarray, rows: pd.DataFrame, n_in: int, layers) -> float:
     if not len(rows):
         return 0.0
+    w = w.astype(np.float64, copy=False)
     err = network.forward(w, _matrix(rows, n_in), n_in, layers) - rows["label"].to_numpy()
     return float(err @ err)
 
@@ -190,8 +202,8 @@ def _fit_one_shard(prepared, result: FitResult, n_in, layers, epochs, batch, lr,
             return
         pdf = pd.concat(frames, ignore_index=True)
         tr, te = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
-        w = bc.value.copy()
-        opt = network.Adam(len(w), lr=lr)
+        w = bc.value.astype(network.TRAIN_DTYPE)
+        opt = network.Adam(len(w), lr=lr, dtype=network.TRAIN_DTYPE)
         x, y = _matrix(tr, n_in), tr["label"].to_numpy()
         for e in range(1, epochs + 1):
             rng = np.random.default_rng([seed, e, 0])
@@ -199,7 +211,7 @@ def _fit_one_shard(prepared, result: FitResult, n_in, layers, epochs, batch, lr,
             val = _sse(w, te, n_in, layers) / len(te) if len(te) else float("nan")
             yield pd.DataFrame({"epoch": [e], "train_loss": [sse / (steps * batch) if steps else float("nan")],
                                 "val_loss": [val], "steps": [steps],
-                                "w": [w.tobytes() if e == epochs else b""]})
+                                "w": [w.astype(np.float64).tobytes() if e == epochs else b""]})
 
     out = sorted(prepared.mapInPandas(run, HISTORY_SCHEMA).collect(), key=lambda r: r["epoch"])
     bc.unpersist()

@@ -1,5 +1,8 @@
 """A dense ReLU network regressor in NumPy: forward, backward and Adam.
 
+Training runs in float32 (as common deep-learning frameworks do by default); stored
+weights and inference use float64.
+
 The parameter vector follows the model table layout: for each layer the kernel
 (inputs x outputs, row-major) and then the biases. Hidden layers use ReLU and dropout
 during training; the output layer is linear.
@@ -64,7 +67,8 @@ def gradient(flat, x, y, n_in, layers, dropout: float, rng) -> tuple[float, np.n
         if k < last:
             h = np.maximum(h, 0.0)
             if dropout > 0:
-                keep = (rng.random(h.shape) >= dropout) / (1.0 - dropout)
+                keep = (rng.random(h.shape, dtype=np.float32) >= dropout).astype(h.dtype)
+                keep *= h.dtype.type(1.0 / (1.0 - dropout))
                 h = h * keep
                 masks.append(keep)
             else:
@@ -74,7 +78,7 @@ def gradient(flat, x, y, n_in, layers, dropout: float, rng) -> tuple[float, np.n
     sse = float(err @ err)
     grad = np.empty_like(flat)
     g_parts = unpack(grad, n_in, layers)
-    delta = (2.0 / len(y)) * err[:, None]
+    delta = (err * err.dtype.type(2.0 / len(y)))[:, None]
     for k in range(last, -1, -1):
         w, _ = params[k]
         gw, gb = g_parts[k]
@@ -92,24 +96,42 @@ class Adam:
     """Adam optimiser state over a flat parameter vector."""
 
     def __init__(self, size: int, lr: float = 1e-4, b1: float = 0.9, b2: float = 0.999, eps: float = 1e-7,
-                 m=None, v=None, t: int = 0):
+                 m=None, v=None, t: int = 0, dtype=np.float64):
         self.lr, self.b1, self.b2, self.eps = lr, b1, b2, eps
-        self.m = np.zeros(size) if m is None else m
-        self.v = np.zeros(size) if v is None else v
+        self.m = np.zeros(size, dtype=dtype) if m is None else m.astype(dtype)
+        self.v = np.zeros(size, dtype=dtype) if v is None else v.astype(dtype)
         self.t = t
 
     def step(self, flat: np.ndarray, grad: np.ndarray) -> None:
+        """One update, in place: ``m_hat / (sqrt(v_hat) + eps)`` written as
+        ``m * lr_t / (sqrt(v) + eps * sqrt(1 - b2^t))`` to avoid temporaries."""
         self.t += 1
-        self.m = self.b1 * self.m + (1 - self.b1) * grad
-        self.v = self.b2 * self.v + (1 - self.b2) * grad * grad
-        mh = self.m / (1 - self.b1 ** self.t)
-        vh = self.v / (1 - self.b2 ** self.t)
-        flat -= self.lr * mh / (np.sqrt(vh) + self.eps)
+        tmp = self._tmp if getattr(self, "_tmp", None) is not None and self._tmp.shape == grad.shape else np.empty_like(grad)
+        self._tmp = tmp
+        self.m *= self.b1
+        np.multiply(grad, 1 - self.b1, out=tmp)
+        self.m += tmp
+        self.v *= self.b2
+        np.multiply(grad, grad, out=tmp)
+        tmp *= 1 - self.b2
+        self.v += tmp
+        c2 = np.sqrt(1 - self.b2 ** self.t)
+        lr_t = self.lr * c2 / (1 - self.b1 ** self.t)
+        np.sqrt(self.v, out=tmp)
+        tmp += self.eps * c2
+        np.divide(self.m, tmp, out=tmp)
+        tmp *= lr_t
+        flat -= tmp
+
+
+TRAIN_DTYPE = np.float32
 
 
 def train_epoch(flat, opt: Adam, x, y, n_in, layers, batch: int, dropout: float, rng) -> tuple[float, int, int]:
-    """One pass over shuffled rows in full batches (the last partial batch is dropped).
-    Returns the summed squared error seen in training, its row count and the steps."""
+    """One pass over shuffled rows in full batches (the last partial batch is dropped),
+    updating ``flat`` in place. Returns the summed squared error seen in training, its
+    row count and the steps."""
+    x, y = x.astype(flat.dtype, copy=False), y.astype(flat.dtype, copy=False)
     order = rng.permutation(len(y))
     steps = len(y) // batch
     sse, rows = 0.0, 0
