@@ -64,6 +64,4 @@ def same_day_leak_audit_job(spark, data_dir: str) -> DataFrame:
 
 def log_feed_reconciliation_job(spark, data_dir: str) -> DataFrame:
     feed = flatten(read_table(spark, data_dir, "boxscore_raw"))
-    # Both sides are keyed by (team, game_id): the flat feed comes from one document per game.
-    feed = feed.dropDuplicates(["team", "game_id"])
     return log_feed_reconciliation(_log(spark, data_dir), feed)

@@ -39,9 +39,10 @@ def slate(schedule: DataFrame, raw: DataFrame, start=None, end=None) -> DataFram
 
 
 def sides(games: DataFrame) -> DataFrame:
-    """One row per game and side: ``side`` and the side's ``team`` code."""
+    """One row per game and side: ``side`` and the side's ``team`` code; the game's
+    other columns (including both codes) are kept."""
     pairs = F.array(*[F.struct(F.lit(s).alias("side"), F.col(s).alias("team")) for s in SIDES])
-    return games.select("game_id", *[c for c in games.columns if c not in ("game_id", "home", "away")], F.inline(pairs))
+    return games.select("*", F.inline(pairs))
 
 
 def tag_side(schedule: DataFrame) -> DataFrame:
@@ -52,11 +53,12 @@ def tag_side(schedule: DataFrame) -> DataFrame:
 
 
 def require_both_sides(games: DataFrame, attack: DataFrame) -> DataFrame:
-    """Games whose home and away teams both have attack rows for the game."""
-    keys = attack.select("team", "game_id")
-    for s in SIDES:
-        games = games.join(keys.withColumnRenamed("team", s), [s, "game_id"], "left_semi")
-    return games
+    """Games whose home and away teams both have attack rows for the game: one join of
+    the side rows with the store's keys and a count per game."""
+    found = sides(games.select("game_id", "home", "away")).join(
+        attack.select("team", "game_id"), ["team", "game_id"], "left_semi")
+    both = found.groupBy("game_id").agg(F.count_distinct("side").alias("_n")).where("_n = 2").select("game_id")
+    return games.join(both, "game_id", "left_semi")
 
 
 def slate_feature_lookup(games: DataFrame, attack: DataFrame, defend: DataFrame) -> DataFrame:
@@ -69,18 +71,24 @@ def slate_feature_lookup(games: DataFrame, attack: DataFrame, defend: DataFrame)
     return parts[0].unionByName(parts[1])
 
 
-def by_side(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pivot side rows into one row per game: home columns get ``_x``, away ``_y``."""
-    home = rows.where(F.col("side") == "home").select("game_id", *[F.col(c).alias(c + "_x") for c in cols])
-    away = rows.where(F.col("side") == "away").select("game_id", *[F.col(c).alias(c + "_y") for c in cols])
-    return home.join(away, "game_id")
+def by_side(rows: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Pivot side rows into one row per game with both sides: home columns get ``_x``,
+    away ``_y``; ``keep`` columns are game-level. One grouped aggregation, no self-join."""
+    aggs = [F.first(c).alias(c) for c in keep]
+    for s in SIDES:
+        mine = F.col("side") == s
+        aggs += [F.first(F.when(mine, F.col(c)), ignorenulls=True).alias(c + SUFFIX[s]) for c in cols]
+        aggs.append(F.max(mine).alias(f"_has_{s}"))
+    out = rows.groupBy("game_id").agg(*aggs)
+    return out.where(F.col("_has_home") & F.col("_has_away")).drop("_has_home", "_has_away")
 
 
 def matchup_join(games: DataFrame, attack: DataFrame) -> DataFrame:
     """One row per game from its home and away attack rows, with the real margin."""
     both = require_both_sides(games, attack)
-    rows = sides(both).join(attack.select("team", "game_id", "runs_x", "runs_y"), ["team", "game_id"])
-    paired = by_side(rows, ["runs_x", "runs_y"]).join(both.select("game_id", "home", "away"), "game_id")
+    rows = sides(both.select("game_id", "home", "away")).join(
+        attack.select("team", "game_id", "runs_x", "runs_y"), ["team", "game_id"])
+    paired = by_side(rows, ["runs_x", "runs_y"], keep=["home", "away"])
     return paired.select("game_id", "home", "away", "runs_x_x", "runs_y_x", "runs_x_y", "runs_y_y",
                          (F.col("runs_y_x") - F.col("runs_y_y")).alias("real_winner"))
 
@@ -102,8 +110,8 @@ def team_win_rates(attack: DataFrame, defend: DataFrame) -> DataFrame:
 
 def predicted_margin(games: DataFrame, attack: DataFrame, defend: DataFrame) -> DataFrame:
     """Home win rate minus away win rate per game, from the stored side features."""
-    rates = sides(games).join(team_win_rates(attack, defend), ["team", "game_id"])
-    paired = by_side(rates, ["win_rate"]).join(games.select("game_id", "home", "away"), "game_id")
+    rates = sides(games.select("game_id", "home", "away")).join(team_win_rates(attack, defend), ["team", "game_id"])
+    paired = by_side(rates, ["win_rate"], keep=["home", "away"])
     return paired.select("game_id", "home", "away", "win_rate_x", "win_rate_y",
                          (F.col("win_rate_x") - F.col("win_rate_y")).alias("winner"))
 
@@ -177,11 +185,12 @@ def predict(games: DataFrame, attack: DataFrame, defend: DataFrame, versions: di
             rows = minmax_scale_by(rows, cols, ["game_date", "side"])
         rows = score(rows, cols, np.asarray(v["weights"]), len(cols), v["layers"], out)
         scored[name] = rows
-    att = scored["att"].select("game_id", "side", "runs_y", "pred_score")
-    dfd = scored["def"].select("game_id", "side", F.col("feature_date").alias("game_date"), "spID", "runs_p_y", "pred_loss")
+    att = scored["att"].select("game_id", "side", "home", "away", "runs_y", "pred_score")
+    dfd = scored["def"].select("game_id", "side", F.col("feature_date").alias("game_date"), "spID", "runs_p_y",
+                               "pred_loss")
     per_side = att.join(dfd, ["game_id", "side"]).withColumn("win_rate", pythagorean_win_rate("pred_score", "pred_loss"))
     cols = ["runs_y", "pred_score", "game_date", "spID", "runs_p_y", "pred_loss", "win_rate"]
-    games_out = by_side(per_side, cols).join(both.select("game_id", "home", "away"), "game_id")
+    games_out = by_side(per_side, cols, keep=["home", "away"])
     return games_out.select(
         *PREDICTION_COLUMNS[:-2],
         (F.col("win_rate_x") - F.col("win_rate_y")).alias("winner"),
@@ -264,7 +273,7 @@ def predict_games_range(spark, data_dir: str, start, end, strict: bool = False)
 
     schedule, raw, models = _tables(spark, data_dir, "schedule", "boxscore_raw", "models")
     versions = newest_versions(models)
-    games = slate(schedule, raw, start, end)
+    games = slate(schedule, raw, start, end).checkpoint()
     if strict:
         log = _log(spark, data_dir)
         stores = []
@@ -430,8 +439,7 @@ def predict_upcoming(schedule: DataFrame, raw: DataFrame, log: DataFrame, versio
         keep = ["game_id", "side", col_out] + (["form_date"] if name == "att" else [])
         out = out.join(rows.select(*keep), ["game_id", "side"])
     out = out.withColumn("win_rate", pythagorean_win_rate("pred_score", "pred_loss"))
-    paired = by_side(out, ["pred_score", "pred_loss", "win_rate", "form_date"]).join(
-        games.select("game_id", "game_date", "home", "away"), "game_id")
+    paired = by_side(out, ["pred_score", "pred_loss", "win_rate", "form_date"], keep=["game_date", "home", "away"])
     return paired.select("game_id", "game_date", "home", "away",
                          "pred_score_x", "pred_loss_x", "win_rate_x", "form_date_x",
                          "pred_score_y", "pred_loss_y", "win_rate_y", "form_date_y",

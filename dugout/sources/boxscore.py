@@ -83,7 +83,7 @@ def rejection_reason() -> Column:
     payload = F.coalesce(F.col("payload"), F.lit(""))
     home_code, away_code = F.col("doc.teamInfo.home.abbreviation"), F.col("doc.teamInfo.away.abbreviation")
     return (
-        F.when(F.trim(payload) == "", "empty")
+        F.when(payload.rlike(r"^\s*$"), "empty")
         .when(~F.col("is_object"), "not_json")
         .when(home_code.isNull() | away_code.isNull(), "no_team_info")
         .when(~home_code.rlike(CODE) | ~away_code.rlike(CODE), "bad_code")
@@ -197,7 +197,8 @@ def flatten(raw: DataFrame) -> DataFrame:
     for side in SIDES:
         stats = f"doc.{side}.teamStats"
         part = latest.select(
-            F.upper(F.trim(F.col(f"doc.teamInfo.{side}.abbreviation"))).alias("team"),
+            F.lit(SIDES.index(side)).alias("_side"),
+            F.upper(text_key(F.col(f"doc.teamInfo.{side}.abbreviation"))).alias("team"),
             "game_id",
             parse_date(F.col("doc.gameDate"), "yyyy-MM-dd").alias("game_date"),
             to_whole(F.element_at(F.col(f"doc.{side}.pitchers"), 1)).alias("spID"),
@@ -208,4 +209,5 @@ def flatten(raw: DataFrame) -> DataFrame:
             F.col("fetched_at").alias("loaded_at"),
         )
         sides = part if sides is None else sides.unionByName(part)
-    return sides
+    # A document whose two sides carry the same code yields one row: the home side.
+    return earliest_per_key(sides, ["team", "game_id"], ["_side"]).drop("_side")
