@@ -129,18 +129,18 @@ def parse_game_date(raw: DataFrame) -> DataFrame:
 def coerce_numeric(raw: DataFrame) -> DataFrame:
     """Rate statistics held as text, per side, read as numbers."""
     p = parsed(distinct_fetches(raw)).where(F.col("is_object"))
-    rows = None
+    rows = []
     for side in SIDES:
         stats = f"doc.{side}.teamStats"
-        part = p.where(F.col(stats).isNotNull()).select(
-            "game_id", "fetched_at", F.lit(side).alias("side"),
+        row = F.struct(
+            F.lit(side).alias("side"),
             *[to_number(F.col(f"{stats}.batting.{k}")).alias(k) for k in ("avg", "obp", "slg", "ops")],
             to_number(F.col(f"{stats}.pitching.era")).alias("era"),
             to_number(F.col(f"{stats}.pitching.whip")).alias("whip"),
             to_number(F.col(f"{stats}.pitching.inningsPitched")).alias("innings"),
         )
-        rows = part if rows is None else rows.unionByName(part)
-    return rows
+        rows.append(F.when(F.col(stats).isNotNull(), row))
+    return p.select("game_id", "fetched_at", F.inline(F.filter(F.array(*rows), lambda r: r.isNotNull())))
 
 
 def fetch_first_last(raw: DataFrame) -> DataFrame:
@@ -189,17 +189,21 @@ def ingest_batch(schedule: DataFrame, raw: DataFrame, start: Column, end: Column
     return first.select("game_id", text_key("home_name").alias("home_name"), "fetched_at", "payload")
 
 
+def code(side: str) -> Column:
+    """A side's team code as the flat log keys it: trimmed and upper-cased."""
+    return F.upper(text_key(F.col(f"doc.teamInfo.{side}.abbreviation")))
+
+
 def flatten(raw: DataFrame) -> DataFrame:
     """The flat team-game log from the latest complete document of each game."""
     p = parsed(raw.select("game_id", "fetched_at", "payload")).where(has_box())
     latest = latest_per_key(p, ["game_id"], ["fetched_at"])
-    sides = None
+    rows = []
     for side in SIDES:
         stats = f"doc.{side}.teamStats"
-        part = latest.select(
-            F.lit(SIDES.index(side)).alias("_side"),
-            F.upper(text_key(F.col(f"doc.teamInfo.{side}.abbreviation"))).alias("team"),
-            "game_id",
+        row = F.struct(
+            code(side).alias("team"),
+            F.col("game_id").alias("game_id"),
             parse_date(F.col("doc.gameDate"), "yyyy-MM-dd").alias("game_date"),
             to_whole(F.element_at(F.col(f"doc.{side}.pitchers"), 1)).alias("spID"),
             to_whole(F.col(f"{stats}.batting.runs")).alias("runs"),
@@ -208,6 +212,9 @@ def flatten(raw: DataFrame) -> DataFrame:
             *[to_number(F.col(f"{stats}.pitching.{k}")).alias(c) for k, c in zip(schemas.PITCHING_FIELDS, schemas.PITCHING)],
             F.col("fetched_at").alias("loaded_at"),
         )
-        sides = part if sides is None else sides.unionByName(part)
-    # A document whose two sides carry the same code yields one row: the home side.
-    return earliest_per_key(sides, ["team", "game_id"], ["_side"]).drop("_side")
+        if side == "away":
+            # A document whose two sides carry the same code yields one row: the home side.
+            row = F.when(~code("away").eqNullSafe(code("home")), row)
+        rows.append(row)
+    # Both sides come out of one pass over the parsed documents.
+    return latest.select(F.inline(F.filter(F.array(*rows), lambda r: r.isNotNull())))
