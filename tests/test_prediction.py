@@ -103,3 +103,38 @@ def test_sink_keeps_first_write(spark, sf001, tmp_path):
     first = matchups.predict_games(spark, sf001, "2023-09-01", "2023-09-30", store_path=path).count()
     again = matchups.predict_games(spark, sf001, "2023-09-01", "2023-09-30", store_path=path).count()
     assert first == again
+
+
+def brute_force_strict(data_dir: str) -> pd.DataFrame:
+    slate = duck(data_dir, SLATE_SQL)
+    attack = duck(data_dir, query_sql("attack_features_strict"))
+    defend = duck(data_dir, query_sql("defend_features_strict"))
+    models = duck(data_dir, "SELECT * FROM models")
+    sides = pd.concat([slate.assign(side="home", team=slate.home), slate.assign(side="away", team=slate.away)])
+    att = sides.merge(attack.drop(columns=["game_date"]), on=["team", "game_id"])
+    both = att.groupby("game_id").side.nunique()
+    keep = set(both[both == 2].index)
+    att = att[att.game_id.isin(keep)]
+    dfd = sides[sides.game_id.isin(keep)].merge(defend.drop(columns=["game_date"]), on=["team", "game_id"])
+    out = {}
+    for name, rows, col in (("att", att, "pred_score"), ("def", dfd, "pred_loss")):
+        v = newest(models, name)
+        feats = list(v["features"])
+        lo, hi = np.asarray(v["mins"], dtype=float), np.asarray(v["maxs"], dtype=float)
+        x = rows[feats].to_numpy(dtype=float)
+        x = np.where(hi != lo, (x - lo) / np.where(hi != lo, hi - lo, 1.0), np.nan)
+        bad = np.isnan(x).any(axis=1)
+        y = network.forward(np.asarray(v["weights"], dtype=float), np.nan_to_num(x), len(feats), list(v["layers"]))
+        out[name] = rows.assign(**{col: np.where(bad, np.nan, y)})
+    per = out["att"][["game_id", "side", "pred_score"]].merge(out["def"][["game_id", "side", "pred_loss"]],
+                                                               on=["game_id", "side"])
+    home, away = per[per.side == "home"], per[per.side == "away"]
+    return home.merge(away, on="game_id", suffixes=("_x", "_y"))
+
+
+def test_strict_backtest_matches_brute_force(spark, sf001):
+    want = brute_force_strict(sf001).set_index("game_id").sort_index()
+    got = matchups.predict_games_range(spark, sf001, *SPAN, strict=True).toPandas().set_index("game_id").sort_index()
+    assert list(got.index) == list(want.index)
+    for c in ["pred_score_x", "pred_loss_x", "pred_score_y", "pred_loss_y"]:
+        np.testing.assert_allclose(got[c].astype(float), want[c].astype(float), rtol=1e-9, atol=1e-9, equal_nan=True)
