@@ -81,6 +81,26 @@ def form(
     return ef.own(step3)
 
 
+def recent_slice(log: DataFrame, since, entity: Sequence[str], n: int = N) -> DataFrame:
+    """Rows dated on or after ``since`` plus each entity's last ``n`` rows before it:
+    exactly what the windows of the recent games need. The tail is a per-entity top-k,
+    which Spark limits per partition before shuffling."""
+    from dugout.functions import date_param
+
+    cut = date_param(since)
+    recent = log.where(F.col("game_date") >= cut)
+    order = Window.partitionBy(*entity).orderBy(F.col("game_date").desc(), F.col("game_id").desc())
+    tail = (log.where(F.col("game_date") < cut).withColumn("_rk", F.row_number().over(order))
+            .where(F.col("_rk") <= n).drop("_rk"))
+    return recent.unionByName(tail)
+
+
+def _since(df: DataFrame, since) -> DataFrame:
+    from dugout.functions import date_param
+
+    return df if since is None else df.where(F.col("game_date") >= date_param(since))
+
+
 def unpack(prefix: str, stats: Sequence[str], names: Sequence[str]) -> list:
     """Columns of a window struct under the output names."""
     return [F.col(f"{prefix}.m_{c}").alias(name) for c, name in zip(stats, names)]
@@ -133,10 +153,15 @@ def _attack_row(f: DataFrame, source: str) -> DataFrame:
     )
 
 
-def attack_features(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS) -> DataFrame:
+def attack_features(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS, since=None) -> DataFrame:
     """Labelled batting features: the default source window of each game and the game's
-    runs as label; rows with any NULL are dropped."""
-    f = attack_candidates(log, n, split_rows).where(F.col("src").isNotNull())
+    runs as label; rows with any NULL are dropped.
+
+    With ``since``, only games dated on or after it are computed, from the recent slice
+    of the log (same results for those games, a fraction of the work)."""
+    if since is not None:
+        log = recent_slice(log, since, ["team"], n)
+    f = _since(attack_candidates(log, n, split_rows), since).where(F.col("src").isNotNull())
     return _attack_row(f, "src").na.drop("any")
 
 
@@ -202,7 +227,8 @@ def distinct_starters(log: DataFrame) -> DataFrame:
     )
 
 
-def starter_candidates(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS) -> DataFrame:
+def starter_candidates(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS,
+                       firsts: DataFrame | None = None) -> DataFrame:
     """Complete starter windows by the date of the pitcher's next start for the team.
 
     One row per start ``s`` whose previous start by the same pitcher for the team has a
@@ -211,8 +237,9 @@ def starter_candidates(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS)
     """
     starts = log.where(F.col("spID").isNotNull())
     cands = _starter_lags(starts, n, split_rows)
-    firsts = distinct_starters(log).select("team", "spID", "first_date", "first_game_id")
-    return cands.join(firsts, ["team", "spID"])
+    if firsts is None:
+        firsts = distinct_starters(log)
+    return cands.join(firsts.select("team", "spID", "first_date", "first_game_id"), ["team", "spID"])
 
 
 def _starter_lags(starts: DataFrame, n: int, split_rows: int) -> DataFrame:
@@ -242,10 +269,11 @@ def next_start_label_join(log: DataFrame, n: int = N) -> DataFrame:
     return games.join(cands, ["team", "D"]).select("team", "game_id", "starter", "source_game_id")
 
 
-def starter_choice(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS) -> DataFrame:
+def starter_choice(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS,
+                   firsts: DataFrame | None = None) -> DataFrame:
     """Per (team, date): the winning starter window; the pitcher whose first start for the
     team is earliest, then the earliest window."""
-    cands = starter_candidates(log, n, split_rows)
+    cands = starter_candidates(log, n, split_rows, firsts)
     rank = F.struct("first_date", "first_game_id", F.col("w.game_date").alias("wd"), F.col("w.game_id").alias("wg"))
     best = F.min_by(F.struct("spID", "w"), rank)
     return cands.groupBy("team", "D").agg(best.alias("pick")).select(
@@ -253,10 +281,18 @@ def starter_choice(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS) ->
     )
 
 
-def defend_sources(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS) -> DataFrame:
-    """Per log row: the chosen pitching window (starter before team) and its kind."""
-    team = form(log, ["team"], schemas.DEFEND_STATS, n, split_rows)
-    choice = starter_choice(log, n, split_rows)
+def defend_sources(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS, since=None) -> DataFrame:
+    """Per log row: the chosen pitching window (starter before team) and its kind.
+
+    With ``since``, only games dated on or after it, from the recent slices of the team
+    and starter sequences; first starts still come from the whole log."""
+    firsts = distinct_starters(log)
+    team_log, start_log = log, log.where(F.col("spID").isNotNull())
+    if since is not None:
+        team_log = recent_slice(log, since, ["team"], n)
+        start_log = recent_slice(start_log, since, ["team", "spID"], n)
+    team = _since(form(team_log, ["team"], schemas.DEFEND_STATS, n, split_rows), since)
+    choice = starter_choice(start_log, n, split_rows, firsts)
     joined = team.join(choice, ["team", "game_date"], "left")
     is_starter = F.col("pick_w").isNotNull()
     return joined.select(
@@ -283,10 +319,10 @@ def _defend_row(f: DataFrame, source: str, spid: str) -> DataFrame:
     )
 
 
-def defend_features(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS) -> DataFrame:
+def defend_features(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS, since=None) -> DataFrame:
     """Labelled pitching features: the starter's window when one qualifies, else the
     team's; the game's runs allowed as label; rows with any NULL are dropped."""
-    return _defend_row(defend_sources(log, n, split_rows), "chosen", "src_spID").na.drop("any")
+    return _defend_row(defend_sources(log, n, split_rows, since), "chosen", "src_spID").na.drop("any")
 
 
 def defend_features_strict(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS) -> DataFrame:
@@ -354,12 +390,14 @@ def defend_features_strict_job(spark, data_dir: str) -> DataFrame:
     return defend_features_strict(_log(spark, data_dir))
 
 
-def refresh_store(spark, data_dir: str, kind: str, store_path: str | None = None) -> DataFrame:
+def refresh_store(spark, data_dir: str, kind: str, store_path: str | None = None, since=None) -> DataFrame:
     """Daily feature refresh: recompute features from the game log and append the rows
     whose (team, game_id) the store lacks; stored rows are never touched.
 
     ``kind`` is ``'attack'`` or ``'defend'``. Without ``store_path`` a new store under
-    the session's shared folder is seeded from the landed ``<kind>_store`` table.
+    the session's shared folder is seeded from the landed ``<kind>_store`` table. With
+    ``since`` (a date), only games from that date on are recomputed: the incremental
+    daily run, whose windows cover the recent slice instead of the whole history.
     """
     from dugout import schemas
     from dugout.session import fresh_path
@@ -372,7 +410,7 @@ def refresh_store(spark, data_dir: str, kind: str, store_path: str | None = None
         store_path = fresh_path(spark, table)
         seed_store(spark, read_table(spark, data_dir, table), store_path)
     log = _log(spark, data_dir)
-    new = attack_features(log) if kind == "attack" else defend_features(log)
+    new = attack_features(log, since=since) if kind == "attack" else defend_features(log, since=since)
     new = new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     return insert_if_absent(spark, new, store_path, ["team", "game_id"])
 
