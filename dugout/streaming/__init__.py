@@ -113,9 +113,10 @@ def attack_features_stream(spark: SparkSession, source: str, store_path: str, lo
                            pattern: str | None = None) -> DataFrame:
     """Keep the attack store current as game-log rows stream in.
 
-    Every micro-batch is appended to the game-log table; the features of the teams
-    it touches are recomputed over their whole logs and the rows whose key the store
-    lacks are appended (stored rows are never updated).
+    Every micro-batch is appended to the game-log table; for the teams it touches,
+    features are recomputed from the batch's earliest game date on (a late load can
+    only change windows of games after it) and the rows whose key the store lacks are
+    appended (stored rows are never updated).
     """
     from dugout.plans.features import attack_features
     from dugout.sources.store import insert_if_absent
@@ -128,8 +129,11 @@ def attack_features_stream(spark: SparkSession, source: str, store_path: str, lo
         batch.write.mode("overwrite").parquet(f"{log_path}/{BATCH}={batch_id}")
         log = spark.read.schema(schemas.BOX_SCORE).parquet(log_path).select(*schemas.BOX_SCORE.fieldNames())
         teams = batch.select("team").distinct()
+        since = batch.agg(F.min("game_date")).first()[0]
+        if since is None:
+            return
         touched = game_log(log.join(teams, "team", "left_semi"))
-        new = attack_features(touched).select(*[F.col(f.name).cast(f.dataType) for f in schemas.ATTACK_STORE.fields])
+        new = attack_features(touched, since=since).select(*[F.col(f.name).cast(f.dataType) for f in schemas.ATTACK_STORE.fields])
         insert_if_absent(spark, new, store_path, ["team", "game_id"])
 
     q = (rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

@@ -42,3 +42,25 @@ def test_schedule_stream_keeps_newest_and_resumes(spark, tmp_path):
     second = schedule_state_stream(spark, src + "/*", out, ck).collect()
     assert {r["game_id"]: r["status"] for r in second} == {1: "Final", 2: "Postponed"}
     assert len(second) == 2
+
+
+def test_ingest_rerun_adds_nothing(spark, sf001, tmp_path):
+    from dugout.plans.ingest import boxscore_ingest
+    from dugout.sources.tables import read_table
+
+    schedule, raw = read_table(spark, sf001, "schedule"), read_table(spark, sf001, "boxscore_raw")
+    path = str(tmp_path / "landed")
+    first = boxscore_ingest(spark, schedule, raw, "01/01/2015", "12/31/2016", path).count()
+    quarantined = spark.read.parquet(path + "_quarantine").count()
+    assert boxscore_ingest(spark, schedule, raw, "06/01/2016", "12/31/2016", path).count() == first
+    assert spark.read.parquet(path + "_quarantine").count() == quarantined
+
+
+def test_feature_stream_matches_batch_refresh(spark, sf001, tmp_path):
+    from dugout.plans.features import refresh_store
+    from dugout.streaming import attack_features_stream_job
+
+    streamed = attack_features_stream_job(spark, sf001).toPandas()
+    batch = refresh_store(spark, sf001, "attack").toPandas()
+    key = ["team", "game_id"]
+    assert streamed.sort_values(key).reset_index(drop=True).equals(batch.sort_values(key).reset_index(drop=True))
