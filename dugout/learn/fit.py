@@ -9,9 +9,9 @@ count. The same job scores the held-out rows with the starting weights, so the
 validation loss of epoch ``e`` comes from job ``e + 1``. With one shard this is plain
 minibatch training.
 
-Only weight vectors cross the driver (their size is set by the layer widths times
-the shard count, not by the data), and a lost executor just reruns its shard from
-the checkpoint with the same seed.
+The shards' weights are summed with a tree aggregation, so the driver receives one
+weight vector per epoch whatever the shard count, and a lost executor just reruns its
+shard from the checkpoint with the same seed.
 """
 
 from __future__ import annotations
@@ -141,36 +141,47 @@ def fit(
                     "v": [(opt.v if opt else v0).tobytes()],
                 })
 
-        out = prepared.mapInPandas(run, ROUND_SCHEMA).collect()
+        total = prepared.mapInPandas(run, ROUND_SCHEMA).rdd.treeAggregate(
+            None, _add_shard, _merge_totals, depth=_tree_depth(shards))
         bc.unpersist()
-        vn = sum(r["vn"] for r in out)
-        vsse = sum(r["vsse"] for r in out)
+        vn, vsse = (total["vn"], total["vsse"]) if total else (0, 0.0)
         if e > 1:
             result.history.append((e - 1, train_losses[-1], vsse / vn if vn else float("nan")))
         if not train_now:
             result.test_mse = vsse / vn if vn else None
             break
-        trained = [r for r in out if r["steps"]]
-        if trained:
-            total = sum(r["n"] for r in trained)
-            weights = _average(trained, "w", total)
-            m = _average(trained, "m", total)
-            v = _average(trained, "v", total)
-            t += int(round(sum(r["steps"] for r in trained) / len(trained)))
-            result.steps += sum(r["steps"] for r in trained)
-        rows_seen = sum(r["steps"] for r in out) * batch
-        train_losses.append(sum(r["sse"] for r in out) / rows_seen if rows_seen else float("nan"))
+        if total and total["trained_rows"]:
+            weights = total["w"] / total["trained_rows"]
+            m = total["m"] / total["trained_rows"]
+            v = total["v"] / total["trained_rows"]
+            t += int(round(total["steps"] / total["trained_shards"]))
+            result.steps += total["steps"]
+        rows_seen = total["steps"] * batch if total else 0
+        train_losses.append(total["sse"] / rows_seen if rows_seen else float("nan"))
     result.weights = np.asarray(weights)
     return result
 
 
-def _average(rows, field: str, total: int) -> np.ndarray:
-    """Row-count weighted mean of the shards' float32 vectors, in float64."""
-    out = None
-    for r in rows:
-        part = np.frombuffer(r[field], dtype=network.TRAIN_DTYPE).astype(np.float64) * (r["n"] / total)
-        out = part if out is None else out + part
-    return out
+def _add_shard(acc: dict | None, r) -> dict:
+    """Fold one shard's round result into running sums (weights weighted by its rows)."""
+    part = {"vn": r["vn"], "vsse": r["vsse"], "sse": r["sse"], "steps": r["steps"],
+            "trained_rows": 0, "trained_shards": 0, "w": 0.0, "m": 0.0, "v": 0.0}
+    if r["steps"]:
+        part.update(trained_rows=r["n"], trained_shards=1)
+        for f in ("w", "m", "v"):
+            part[f] = np.frombuffer(r[f], dtype=network.TRAIN_DTYPE).astype(np.float64) * r["n"]
+    return part if acc is None else _merge_totals(acc, part)
+
+
+def _merge_totals(a: dict | None, b: dict | None) -> dict | None:
+    if a is None or b is None:
+        return a if b is None else b
+    return {k: a[k] + b[k] for k in a}
+
+
+def _tree_depth(shards: int) -> int:
+    """Levels of partial sums so that no task merges more than about 32 vectors."""
+    return max(2, math.ceil(math.log(max(shards, 2), 32)) + 1)
 
 
 def _sse(w: np.ndarray, rows: pd.DataFrame, n_in: int, layers) -> float:
