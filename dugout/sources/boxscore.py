@@ -47,15 +47,32 @@ PAYLOAD = T.StructType([
 SIDES = ("home", "away")
 
 
+def spread(raw: DataFrame) -> DataFrame:
+    """Spread documents over the cluster before parsing when the scan yields fewer
+    partitions than there are cores (a few large files or row groups): JSON parsing is
+    CPU-bound, so it is worth one shuffle of the text. Many input files need none."""
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def parsed(raw: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed fields) and ``is_object`` (payload is a whole JSON object).
 
     ``json_object_keys`` is NULL for anything but a complete JSON object, which also
-    rejects truncated documents whose prefix would parse partially.
+    rejects truncated documents whose prefix would parse partially. Each document is
+    parsed once.
     """
-    return raw.withColumn("doc", F.from_json("payload", PAYLOAD)).withColumn(
-        "is_object", F.coalesce(F.json_object_keys("payload").isNotNull(), F.lit(False))
+    if not raw.isStreaming:
+        raw = spread(raw)
+    # Produced by a generator so that filters on ``doc`` stay above it: pushed below a
+    # plain projection, each filter would parse the document again.
+    parse = F.struct(
+        F.from_json("payload", PAYLOAD).alias("doc"),
+        F.coalesce(F.json_object_keys("payload").isNotNull(), F.lit(False)).alias("is_object"),
     )
+    return raw.select("*", F.inline(F.array(parse)))
 
 
 def has_team_info(doc: str = "doc") -> Column:
