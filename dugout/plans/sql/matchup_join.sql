@@ -3,15 +3,16 @@ WITH latest AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY pulled_at DESC) AS rn
     FROM schedule) WHERE rn = 1
+), docs AS (
+  SELECT *, CASE WHEN json_valid(payload) THEN payload END AS jp FROM boxscore_raw
 ), codes AS (
   SELECT game_id, home, away FROM (
     SELECT game_id,
-      json_extract_string(payload, '$.teamInfo.home.abbreviation') AS home,
-      json_extract_string(payload, '$.teamInfo.away.abbreviation') AS away,
+      json_extract_string(jp, '$.teamInfo.home.abbreviation') AS home,
+      json_extract_string(jp, '$.teamInfo.away.abbreviation') AS away,
       row_number() OVER (PARTITION BY game_id ORDER BY fetched_at) AS rn
-    FROM boxscore_raw
-    WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
-      AND json_type(payload, '$.teamInfo') = 'OBJECT') WHERE rn = 1
+    FROM docs
+    WHERE coalesce(json_type(jp) = 'OBJECT' AND json_type(jp, '$.teamInfo') = 'OBJECT', false)) WHERE rn = 1
 ), slate AS (
   SELECT l.game_id, l.game_date, c.home, c.away FROM latest l JOIN codes c USING (game_id)
   WHERE l.game_type = 'R' AND l.status = 'Final'
