@@ -341,9 +341,14 @@ def defend_features_strict(log: DataFrame, n: int = N, split_rows: int = SPLIT_R
 
 
 def _log(spark, data_dir: str) -> DataFrame:
+    """The deduplicated game log, checkpointed to the shared folder: the feature windows
+    and their heavy-entity checks all read it, so the dedupe shuffle runs once and a
+    lost executor does not replay it."""
+    from dugout.session import shared_dir
     from dugout.sources.tables import game_log, read_table
 
-    return game_log(read_table(spark, data_dir, "box_score"))
+    shared_dir(spark)
+    return game_log(read_table(spark, data_dir, "box_score")).checkpoint(eager=True)
 
 
 def rolling_attack_job(spark, data_dir: str) -> DataFrame:
