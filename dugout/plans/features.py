@@ -395,7 +395,8 @@ def defend_features_strict_job(spark, data_dir: str) -> DataFrame:
     return defend_features_strict(_log(spark, data_dir))
 
 
-def refresh_store(spark, data_dir: str, kind: str, store_path: str | None = None, since=None) -> DataFrame:
+def refresh_store(spark, data_dir: str, kind: str, store_path: str | None = None, since=None,
+                  log: DataFrame | None = None) -> DataFrame:
     """Daily feature refresh: recompute features from the game log and append the rows
     whose (team, game_id) the store lacks; stored rows are never touched.
 
@@ -403,6 +404,7 @@ def refresh_store(spark, data_dir: str, kind: str, store_path: str | None = None
     the session's shared folder is seeded from the landed ``<kind>_store`` table. With
     ``since`` (a date), only games from that date on are recomputed: the incremental
     daily run, whose windows cover the recent slice instead of the whole history.
+    ``log`` passes an already deduplicated game log to share between refreshes.
     """
     from dugout import schemas
     from dugout.session import fresh_path
@@ -414,7 +416,7 @@ def refresh_store(spark, data_dir: str, kind: str, store_path: str | None = None
     if store_path is None:
         store_path = fresh_path(spark, table)
         seed_store(spark, read_table(spark, data_dir, table), store_path)
-    log = _log(spark, data_dir)
+    log = _log(spark, data_dir) if log is None else log
     new = attack_features(log, since=since) if kind == "attack" else defend_features(log, since=since)
     new = new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     return insert_if_absent(spark, new, store_path, ["team", "game_id"])

@@ -283,7 +283,9 @@ def predict_games_range(spark, data_dir: str, start, end, strict: bool = False)
             stores.append(spark.read.schema(rows.schema).parquet(path))
         attack, defend = stores
     else:
-        attack, defend = refresh_store(spark, data_dir, "attack"), refresh_store(spark, data_dir, "defend")
+        log = _log(spark, data_dir)
+        attack = refresh_store(spark, data_dir, "attack", log=log)
+        defend = refresh_store(spark, data_dir, "defend", log=log)
     return predict(games, attack, defend, versions, saved_ranges=strict)
 
 
