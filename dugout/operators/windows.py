@@ -36,6 +36,16 @@ def _entity_key(entity: Sequence[str]) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in entity]))
 
 
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL matches NULL, as a window partition treats it."""
+    keys = list(keys)
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+    return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
+
+
 def period_of(df: DataFrame, entity: Sequence[str], date_col: str, split_rows: int = SPLIT_ROWS) -> Column | None:
     """Period of each row: one period for an ordinary entity, the day of ``date_col``
     for an entity holding more than ``split_rows`` rows. ``None`` when no entity is
@@ -121,12 +131,12 @@ def entity_frame(
             edge = edge.where(F.col("_rk") <= k).drop("_rk")
             step = F.explode(F.sequence(F.lit(1), F.lit(k)))
             shifted = (
-                edge.join(parts, [*entity, PART])
+                join_on(edge, parts, [*entity, PART])
                 .withColumn("_step", step)
                 .withColumn("_pidx", F.col("_pidx") + (F.col("_step") if descending else -F.col("_step")))
                 .drop(PART, "_step")
-                .join(parts, [*entity, "_pidx"])
             )
+            shifted = join_on(shifted, parts, [*entity, "_pidx"])
             near = Window.partitionBy(*entity, PART).orderBy(*ordering)
             shifted = shifted.withColumn("_rk", F.row_number().over(near)).where(F.col("_rk") <= k)
             pieces.append(shifted.select(*cols).withColumn(OWN, F.lit(False)))
@@ -188,6 +198,7 @@ def positions(
     entity: Sequence[str],
     order: Sequence[str],
     out: str = "position",
+    split_rows: int = SPLIT_ROWS,
 ) -> DataFrame:
     """1-based position of each row in its entity's order.
 
@@ -196,15 +207,14 @@ def positions(
     per-period count table), instead of one window over the whole entity.
     """
     entity, order = list(entity), list(order)
-    period = period_of(df, entity, order[0])
+    period = period_of(df, entity, order[0], split_rows)
     base = df.withColumn(PART, period if period is not None else F.lit(0).cast("bigint"))
     sizes = base.groupBy(*entity, PART).count()
     before = F.sum("count").over(Window.partitionBy(*entity).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.withColumn("_before", F.coalesce(before, F.lit(0))).drop("count")
     local = F.row_number().over(Window.partitionBy(*entity, PART).orderBy(*order))
     return (
-        base.withColumn("_local", local)
-        .join(offsets, [*entity, PART])
+        join_on(base.withColumn("_local", local), offsets, [*entity, PART])
         .withColumn(out, (F.col("_before") + F.col("_local")).cast("bigint"))
         .drop("_local", "_before", PART)
     )
