@@ -64,3 +64,25 @@ def test_feature_stream_matches_batch_refresh(spark, sf001, tmp_path):
     batch = refresh_store(spark, sf001, "attack").toPandas()
     key = ["team", "game_id"]
     assert streamed.sort_values(key).reset_index(drop=True).equals(batch.sort_values(key).reset_index(drop=True))
+
+
+def test_landed_documents_are_partitioned_by_home_name(spark, sf001, tmp_path):
+    import os
+
+    from dugout.plans.ingest import boxscore_ingest
+    from dugout.sources.tables import read_table
+
+    path = str(tmp_path / "landed")
+    out = boxscore_ingest(spark, read_table(spark, sf001, "schedule"), read_table(spark, sf001, "boxscore_raw"),
+                          "01/01/2015", "12/31/2015", path)
+    folders = [d for d in os.listdir(path) if d.startswith("home_name=")]
+    assert out.count() > 0 and len(folders) == out.select("home_name").distinct().count()
+
+
+def test_schedule_scan_accepts_both_date_formats(spark, sf001):
+    from dugout.sources.tables import read_table, schedule_scan
+
+    schedule = read_table(spark, sf001, "schedule")
+    iso = sorted(r.game_id for r in schedule_scan(schedule, "2018-07-01", "2018-07-11").collect())
+    us = sorted(r.game_id for r in schedule_scan(schedule, "07/01/2018", "07/11/2018").collect())
+    assert iso == us
