@@ -38,7 +38,7 @@ def test_cutoff_reaches_the_scan(spark, sf001):
 
 
 def test_profile_reads_only_its_columns(spark, sf001):
-    p = plan(profile.describe(spark, sf001))
+    p = plan(profile.label_correlation(spark, sf001))
     assert "ReadSchema: struct<runs_x:double,runs_y:bigint,b01" in p and "team:" not in p.split("ReadSchema")[1]
 
 
