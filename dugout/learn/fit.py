@@ -3,11 +3,11 @@
 Fitting follows parallel SGD with periodic model averaging (Zinkevich et al. 2010;
 McMahan et al. 2017): rows are hash-partitioned by a seeded hash of their key, each
 partition is one shard, and the shards are checkpointed to the shared folder. Each
-epoch is one Spark job: every shard starts from the broadcast weights and Adam state, shuffles its rows with a generator seeded by (seed, epoch, shard),
-trains over full batches and returns its weights; the weights are averaged by row
-count. The same job scores the held-out rows with the starting weights, so the
-validation loss of epoch ``e`` comes from job ``e + 1``. With one shard this is plain
-minibatch training.
+epoch is one Spark job: every shard starts from the broadcast weights and Adam state,
+shuffles its rows with a generator seeded by (seed, epoch, shard), trains over full
+batches and returns its weights; the weights are averaged by row count. The same job
+scores the held-out rows with the starting weights, so the validation loss of epoch
+``e`` comes from job ``e + 1``. With one shard this is plain minibatch training.
 
 The shards' weights are summed with a tree aggregation, so the driver receives one
 weight vector per epoch whatever the shard count, and a lost executor just reruns its
