@@ -74,25 +74,36 @@ def link_parts(parts: DataFrame, key: list[str], scope: int = SCOPE) -> DataFram
     return weak.join(cells, [*key, "cell", "role"]).where(near).select(*key, "kind", "start", "end").distinct()
 
 
+KEY = ["_key", "_more"]
+
+
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """A row is known by two hashes of its id and text, so null and repeated ids do no harm."""
+    return docs.withColumns({"_key": F.xxhash64(id_col, F.coalesce(text_col, F.lit(""))),
+                             "_more": F.xxhash64(F.lit(1), F.coalesce(text_col, F.lit("")), id_col)})
+
+
+def _spans(keyed: DataFrame, text_col: str, scope: int) -> DataFrame:
+    """The strong and linked spans (structs of start, rank, kind, end) of rows that have any."""
+    shared_dir(keyed.sparkSession)
+    parts = find_parts(keyed, KEY, text_col).distinct().checkpoint()
+    strong = parts.where(F.col("kind").isin(*STRONG)).select(*KEY, "kind", "start", "end")
+    rank = F.array_position(F.array(*map(F.lit, STRONG | WEAK)), F.col("kind"))
+    spans = F.array_sort(F.collect_list(F.struct("start", rank.alias("rank"), "kind", "end")))
+    return strong.unionByName(link_parts(parts, KEY, scope)).groupBy(*KEY).agg(spans.alias("found"))
+
+
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scope: int = SCOPE) -> DataFrame:
     """``id_col``, the number of strong spans of each kind (``n_assign``, ``n_access``,
     ``n_hex``) and two lists of structs (start, rank, kind, end) in order: ``base`` (strong
     spans) and ``found`` (with linked weak ones). One row for each row of ``docs``.
 
-    A null text has no secrets. Rows that repeat an id with the same text get the same
-    result; null ids are matched by their text.
+    A null text has no secrets. Rows with the same id and text get the same result.
     """
-    shared_dir(docs.sparkSession)
-    key = ["_key", "_more"]
-    keyed = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    keyed = keyed.withColumns({"_key": F.xxhash64("_id", "_text"), "_more": F.xxhash64(F.lit(1), "_text", "_id")})
-    parts = find_parts(keyed.select(*key, "_text"), key, "_text").distinct().checkpoint()
-    strong = parts.where(F.col("kind").isin(*STRONG)).select(*key, "kind", "start", "end")
-    rank = F.array_position(F.array(*map(F.lit, STRONG | WEAK)), F.col("kind"))
-    spans = F.array_sort(F.collect_list(F.struct("start", rank.alias("rank"), "kind", "end")))
-    found = strong.unionByName(link_parts(parts, key, scope)).groupBy(*key).agg(spans.alias("found"))
+    keyed = _keyed(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), "_id", "_text")
     none = F.array().cast("array<struct<start:bigint,rank:bigint,kind:string,end:bigint>>")
-    joined = (keyed.select("_id", *key).join(found, key, "left").withColumn("found", F.coalesce("found", none))
+    joined = (keyed.select("_id", *KEY).join(_spans(keyed, "_text", scope), KEY, "left")
+              .withColumn("found", F.coalesce("found", none))
               .withColumn("base", F.filter("found", lambda s: s["kind"].isin(*STRONG))))
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in STRONG]
@@ -106,10 +117,9 @@ def written(spans: str) -> Column:
 
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every found span of the text replaced by ``mask``; nothing else changes.
-
-    Overlapping spans are masked as one. Ids have to be unique.
-    """
-    found = scan_secrets(docs, id_col, text_col).where(F.size("found") > 0).select(F.col(id_col).alias("_id"), "found")
+    Overlapping spans are masked as one."""
+    keyed = _keyed(docs, id_col, text_col)
+    found = _spans(keyed.select(*KEY, text_col), text_col, SCOPE).withColumnRenamed("found", "_found")
     text = F.col(text_col)
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
 
@@ -118,11 +128,10 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask
         more = F.when(span["start"] >= done["at"], F.concat(done["text"], kept, F.lit(mask))).otherwise(done["text"])
         return F.struct(more.alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
 
-    clean = F.aggregate("found", start, step, lambda done: F.concat(
+    clean = F.aggregate("_found", start, step, lambda done: F.concat(
         done["text"], text.substr((done["at"] + 1).cast("int"), F.length(text))))
-    joined = docs.join(found, docs[id_col] == found["_id"], "left")
-    return joined.select(*[F.when(F.col("found").isNull(), text).otherwise(clean).alias(c) if c == text_col else docs[c]
-                           for c in docs.columns])
+    redacted = F.when(F.col("_found").isNull(), text).otherwise(clean)
+    return keyed.join(found, KEY, "left").withColumn(text_col, redacted).select(*docs.columns)
 
 
 def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
