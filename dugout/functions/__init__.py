@@ -3,6 +3,8 @@ whole-stage code generation."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,11 +39,16 @@ def parse_date(c, pattern: str) -> Column:
 
 
 def date_param(value) -> Column:
-    """A date parameter given as a date or as text in ``yyyy-MM-dd`` or ``MM/dd/yyyy``."""
-    if not isinstance(value, str):
-        return F.lit(value).cast("date")
-    text = F.lit(value.strip())
-    return F.coalesce(parse_date(text, "yyyy-MM-dd"), parse_date(text, "MM/dd/yyyy"))
+    """A date parameter given as a date or as text in ``yyyy-MM-dd`` or ``MM/dd/yyyy``;
+    other text is an error."""
+    if isinstance(value, str):
+        for pattern in ("%Y-%m-%d", "%m/%d/%Y"):
+            try:
+                return F.lit(dt.datetime.strptime(value.strip(), pattern).date())
+            except ValueError:
+                continue
+        raise ValueError(f"not a date: {value!r}")
+    return F.lit(value).cast("date")
 
 
 def safe_ratio(num: Column, den: Column) -> Column:

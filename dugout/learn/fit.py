@@ -1,17 +1,17 @@
 """Data-parallel fitting and batch scoring of the network on Spark.
 
 Fitting follows parallel SGD with periodic model averaging (Zinkevich et al. 2010;
-McMahan et al. 2017): rows are hash-partitioned by a seeded hash of their key, each
-partition is one shard, and the shards are checkpointed to the shared folder. Each
-epoch is one Spark job: every shard starts from the broadcast weights and Adam state,
-shuffles its rows with a generator seeded by (seed, epoch, shard), trains over full
-batches and returns its weights; the weights are averaged by row count. The same job
-scores the held-out rows with the starting weights, so the validation loss of epoch
-``e`` comes from job ``e + 1``. With one shard this is plain minibatch training.
-
-The shards' weights are summed with a tree aggregation, so the driver receives one
-weight vector per epoch whatever the shard count, and a lost executor just reruns its
-shard from the checkpoint with the same seed.
+McMahan et al. 2017). Training rows are numbered into batches in the order of a hash of
+their key, and a fixed number of whole batches makes a shard, so the shards, and with
+them the fitted model, do not depend on the cluster. Each epoch is one Spark job: every
+shard starts from the broadcast weights and Adam state, shuffles its rows with a generator
+seeded by (seed, epoch, shard) and returns its weights; these are averaged by row count.
+The same job scores the held-out rows with the starting weights, so the validation loss of
+epoch ``e`` comes from job ``e + 1``.
+
+A shard is all that a task holds, and the shards' weights are summed with a tree
+aggregation, so memory stays the same whatever the number of rows. A lost executor reruns
+its shard from the checkpoint with the same seed.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,7 +40,7 @@ try:
 except (ImportError, AttributeError):
     pass
 
-ROWS_PER_SHARD = 2048
+SHARD_BATCHES = 64
 
 ROUND_SCHEMA = T.StructType([
     T.StructField("shard", T.IntegerType()),
@@ -65,10 +65,23 @@ class FitResult:
     steps: int = 0
 
 
-def shard_count(spark: SparkSession, n_rows: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
-    """Shards grow with the data up to the cluster's parallelism; small data keeps few
-    shards so that averaging stays close to sequential training."""
-    return max(1, min(spark.sparkContext.defaultParallelism, n_rows // rows_per_shard))
+def number_batches(df: DataFrame, order: str, size: int, ties: Sequence[str] = ()) -> DataFrame:
+    """Add ``batch``: rows of each ``split`` in ``order`` (a 64-bit hash), ``size`` to a batch.
+    Training rows beyond the last full batch are left out.
+
+    Rows are counted within 1,024 ranges of the hash and shifted by the sizes of the
+    ranges before, a small table, so the numbering is global without one big task.
+    """
+    ranged = df.withColumn("_range", F.shiftright(order, 54))
+    sizes = ranged.groupBy("split", "_range").agg(F.count(F.lit(1)).alias("_c"))
+    whole = Window.partitionBy("split")
+    before = F.sum("_c").over(whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = sizes.select("split", "_range", F.coalesce(before, F.lit(0)).alias("_before"), F.sum("_c").over(whole).alias("_n"))
+    place = F.row_number().over(Window.partitionBy("split", "_range").orderBy(order, *ties)) - 1
+    numbered = ranged.withColumn("_place", place).join(shifts, ["split", "_range"]).withColumn(
+        "batch", F.floor((F.col("_before") + F.col("_place")) / size).cast("bigint"))
+    full = (F.col("split") != "train") | (F.col("batch") < F.floor(F.col("_n") / size))
+    return numbered.where(full).drop("_range", "_place", "_before", "_n")
 
 
 def _matrix(pdf: pd.DataFrame, n_in: int) -> np.ndarray:
@@ -89,27 +102,25 @@ def fit(
     lr: float = 1e-4,
     dropout: float = 0.2,
     seed: int = 123456,
-    shards: int | None = None,
+    shard_batches: int = SHARD_BATCHES,
 ) -> FitResult:
     """Fit on ``rows`` (``features array<double>``, ``label double``, ``split`` in
     'train'/'test', ``key bigint`` a hash of the row's key) from ``start`` weights."""
     layers = list(layers)
     counts = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
     n_train, n_test = int(counts.get("train", 0)), int(counts.get("test", 0))
-    if shards is None:
-        shards = shard_count(spark, n_train)
+    shards = max(1, math.ceil(n_train // batch / shard_batches))
     shared_dir(spark)
+    shard = F.when(F.col("split") == "train", F.floor(F.col("batch") / shard_batches)).otherwise(F.col("batch") % shards)
     prepared = (
-        rows.select("features", F.col("label").cast("double").alias("label"), "split", "key")
-        .repartition(shards, F.xxhash64(F.lit(seed), F.col("key")))
-        .withColumn("shard", F.spark_partition_id())
+        number_batches(rows.select("features", F.col("label").cast("double").alias("label"), "split", "key"), "key", batch)
+        .withColumn("shard", shard.cast("int"))
+        .repartitionById(shards, "shard")
         .sortWithinPartitions("split", "key")
         .checkpoint(eager=True)
     )
     weights = np.array(start, dtype=np.float64)
     result = FitResult(weights, train_rows=n_train, test_rows=n_test)
-    if shards == 1:
-        return _fit_one_shard(prepared, result, n_in, layers, epochs, batch, lr, dropout, seed)
     m, v, t = np.zeros_like(weights), np.zeros_like(weights), 0
     train_losses: list[float] = []
     sc = spark.sparkContext
@@ -192,48 +203,6 @@ def _sse(w: np.ndarray, rows: pd.DataFrame, n_in: int, layers) -> float:
     return float(err @ err)
 
 
-HISTORY_SCHEMA = T.StructType([
-    T.StructField("epoch", T.IntegerType()),
-    T.StructField("train_loss", T.DoubleType()),
-    T.StructField("val_loss", T.DoubleType()),
-    T.StructField("steps", T.LongType()),
-    T.StructField("w", T.BinaryType()),
-])
-
-
-def _fit_one_shard(prepared, result: FitResult, n_in, layers, epochs, batch, lr, dropout, seed) -> FitResult:
-    """One shard needs no averaging: all epochs run in a single task, which scores the
-    held-out rows after each epoch."""
-    start = result.weights
-    bc = prepared.sparkSession.sparkContext.broadcast(start)
-
-    def run(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        tr, te = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
-        w = bc.value.astype(network.TRAIN_DTYPE)
-        opt = network.Adam(len(w), lr=lr, dtype=network.TRAIN_DTYPE)
-        x, y = _matrix(tr, n_in), tr["label"].to_numpy()
-        for e in range(1, epochs + 1):
-            rng = np.random.default_rng([seed, e, 0])
-            sse, _, steps = network.train_epoch(w, opt, x, y, n_in, layers, batch, dropout, rng)
-            val = _sse(w, te, n_in, layers) / len(te) if len(te) else float("nan")
-            yield pd.DataFrame({"epoch": [e], "train_loss": [sse / (steps * batch) if steps else float("nan")],
-                                "val_loss": [val], "steps": [steps],
-                                "w": [w.astype(np.float64).tobytes() if e == epochs else b""]})
-
-    out = sorted(prepared.mapInPandas(run, HISTORY_SCHEMA).collect(), key=lambda r: r["epoch"])
-    bc.unpersist()
-    result.history = [(r["epoch"], r["train_loss"], r["val_loss"]) for r in out]
-    result.steps = sum(r["steps"] for r in out)
-    if out:
-        result.weights = np.frombuffer(out[-1]["w"]).copy()
-        result.test_mse = out[-1]["val_loss"] if result.test_rows else None
-    return result
-
-
 def score(df: DataFrame, feature_cols: Sequence[str], weights: np.ndarray, n_in: int, layers: Sequence[int],
           out: str = "pred") -> DataFrame:
     """Add ``out``: the network's prediction per row; NULL when any input is NULL.
@@ -254,11 +223,3 @@ def score(df: DataFrame, feature_cols: Sequence[str], weights: np.ndarray, n_in:
 
     pred = predict(*[F.col(c).cast("double") for c in feature_cols])
     return df.withColumn(out, pred)
-
-
-def finite(values: np.ndarray) -> bool:
-    return bool(np.isfinite(values).all())
-
-
-def nan_to_none(x: float | None) -> float | None:
-    return None if x is None or (isinstance(x, float) and math.isnan(x)) else x

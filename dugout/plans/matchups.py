@@ -35,7 +35,9 @@ def slate(schedule: DataFrame, raw: DataFrame, start=None, end=None) -> DataFram
     games = final_regular_games(schedule)
     if start is not None:
         games = games.where(F.col("game_date").between(date_param(start), date_param(end or start)))
-    return games.select("game_id", "game_date").join(game_codes(raw), "game_id")
+    games = games.select("game_id", "game_date").checkpoint()
+    # Only the slate's documents are parsed.
+    return games.join(game_codes(raw.join(games.select("game_id"), "game_id", "left_semi")), "game_id")
 
 
 def sides(games: DataFrame) -> DataFrame:
@@ -251,24 +253,27 @@ def _tables(spark, data_dir, *names):
     return [read_table(spark, data_dir, n) for n in names]
 
 
-def refreshed_features(spark, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Attack and defend stores as a daily refresh leaves them (stored rows plus new rows
-    for absent keys), computed without writing."""
+def refreshed_features(spark, data_dir: str, games: DataFrame, since) -> tuple[DataFrame, DataFrame]:
+    """The attack and defend rows of ``games`` as a daily refresh leaves them: stored rows,
+    plus those the stores lack, computed from ``since`` on. No store is written."""
     from dugout.plans.features import _log, attack_features, defend_features
 
     log = _log(spark, data_dir)
+    wanted = games.select("game_id").distinct()
     out = []
-    for table, new in (("attack_store", attack_features(log)), ("defend_store", defend_features(log))):
-        stored = read_table(spark, data_dir, table)
-        out.append(stored.unionByName(absent_rows(new.select(*stored.columns), stored, ["team", "game_id"])))
+    for table, make in (("attack_store", attack_features), ("defend_store", defend_features)):
+        stored = read_table(spark, data_dir, table).join(wanted, "game_id", "left_semi")
+        new = make(log, since=since).join(wanted, "game_id", "left_semi")
+        new = new.select(*[F.col(f.name).cast(f.dataType) for f in stored.schema.fields])
+        out.append(stored.unionByName(absent_rows(new, stored, ["team", "game_id"])).checkpoint())
     return out[0], out[1]
 
 
 def predict_games_range(spark, data_dir: str, start, end, strict: bool = False) -> DataFrame:
-    """Backtest ``[start, end]``. Features come from stores written to the shared folder
-    first (the daily refresh, or the leak-free recompute), so each is computed once
-    and the scoring plan starts from plain scans."""
-    from dugout.plans.features import _log, attack_features_strict, defend_features_strict, refresh_store
+    """Backtest ``[start, end]``. The slate's features (as the daily refresh leaves them, or
+    the leak-free recompute) are written to the shared folder first, so each is computed
+    once and the scoring plan starts from plain scans."""
+    from dugout.plans.features import _log, attack_features_strict, defend_features_strict
     from dugout.session import fresh_path
 
     schedule, raw, models = _tables(spark, data_dir, "schedule", "boxscore_raw", "models")
@@ -283,9 +288,7 @@ def predict_games_range(spark, data_dir: str, start, end, strict: bool = False)
             stores.append(spark.read.schema(rows.schema).parquet(path))
         attack, defend = stores
     else:
-        log = _log(spark, data_dir)
-        attack = refresh_store(spark, data_dir, "attack", log=log)
-        defend = refresh_store(spark, data_dir, "defend", log=log)
+        attack, defend = refreshed_features(spark, data_dir, games, start)
     return predict(games, attack, defend, versions, saved_ranges=strict)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dugout import schemas
 from dugout.operators import aggregates, filters
 from dugout.operators.scaling import minmax_scale
-from dugout.sources.tables import read_table
+from dugout.sources.tables import read_table, table_path
 
 LOG_STATS = ["runs", "runs_p", *schemas.BATTING, *schemas.PITCHING]
 ATTACK_COLUMNS = ["runs_x", "runs_y", *schemas.BATTING]
@@ -58,8 +58,8 @@ def drop_incomplete(spark, data_dir: str) -> DataFrame:
 
 
 def split_by_name(spark, data_dir: str) -> DataFrame:
-    """Kind of each statistic column of the game log, from its name."""
-    log = read_table(spark, data_dir, "box_score")
+    """Kind of each statistic column that the game log's files hold, from its name."""
+    log = spark.read.parquet(table_path(data_dir, "box_score"))
     kept = [c for c in log.columns if c not in ("team", "game_id", "game_date", "spID", "loaded_at")]
     _, pitching = filters.split_by_name(kept)
     rows = [(c, "pitching" if c in pitching else "batting", i + 1) for i, c in enumerate(kept)]

@@ -10,11 +10,10 @@ The network (dense 512, 256, 128, 64, 32, one linear output; dropout 0.2; Adam a
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout import schemas
@@ -27,8 +26,6 @@ from dugout.session import fresh_path
 from dugout.sources.models import fetch_weights, latest_model, model_save
 from dugout.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 SEED = 123456
 TEST_SHARE = 0.25
 CUTOFF = "2023-01-01"
@@ -57,31 +54,15 @@ def train_test_split(df: DataFrame, keys: Sequence[str] = KEY, test: float = TES
     return df.withColumn("split", F.when(u < test, "test").otherwise("train"))
 
 
-def minibatches(df: DataFrame, keys: Sequence[str] = KEY, size: int = BATCH, epoch: int = 1, seed: int = SEED,
-                shards: int | None = None) -> DataFrame:
+def minibatches(df: DataFrame, keys: Sequence[str] = KEY, size: int = BATCH, epoch: int = 1, seed: int = SEED) -> DataFrame:
     """Number shuffled rows into batches of ``size`` per split and epoch.
 
     Training rows fill ``floor(n / size)`` full batches and the remainder sits out;
-    held-out rows fill ``ceil(n / size)`` batches. Rows are hashed into shards by
-    (seed, epoch, key), numbered within each shard, and shifted by the sizes of the
-    earlier shards, a small table, so the numbering is global without one big task.
+    held-out rows fill ``ceil(n / size)`` batches. The order is that of a hash of (seed,
+    epoch, key), so it is the same on any cluster.
     """
-    spark = df.sparkSession
-    shards = shards or spark.sparkContext.defaultParallelism
-    h = row_hash(keys, seed, epoch)
-    base = df.withColumn("_h", h).withColumn("_shard", F.pmod(F.col("_h"), F.lit(shards)))
-    local = F.row_number().over(Window.partitionBy("split", "_shard").orderBy("_h", *keys)) - 1
-    sizes = base.groupBy("split", "_shard").agg(F.count(F.lit(1)).alias("_c"))
-    before = F.sum("_c").over(Window.partitionBy("split").orderBy("_shard")
-                              .rowsBetween(Window.unboundedPreceding, -1))
-    totals = F.sum("_c").over(Window.partitionBy("split"))
-    offsets = sizes.select("split", "_shard", F.coalesce(before, F.lit(0)).alias("_off"), totals.alias("_n"))
-    pos = F.col("_off") + F.col("_local")
-    out = (base.withColumn("_local", local).join(offsets, ["split", "_shard"])
-           .withColumn("batch", F.floor(pos / size).cast("bigint")))
-    full = F.floor(F.col("_n") / size)
-    out = out.where((F.col("split") != "train") | (F.col("batch") < full))
-    return out.drop("_h", "_shard", "_local", "_off", "_n")
+    hashed = df.withColumn("_h", row_hash(keys, seed, epoch))
+    return fitting.number_batches(hashed, "_h", size, keys).drop("_h")
 
 
 # ---------------------------------------------------------------------------
@@ -96,8 +77,8 @@ def prepare(features: DataFrame, feature_cols: Sequence[str], label: str, cutoff
     cols = list(feature_cols) + [label]
     rows = drop_incomplete(cutoff_filter(features, "game_date", cutoff), [*KEY, *cols])
     if show_profile:
-        log.info("training rows profile:\n%s", describe(rows, cols).toPandas().to_string())
-        log.info("label correlations:\n%s", label_correlation(rows, cols, label).toPandas().to_string())
+        print("training rows profile:", describe(rows, cols).toPandas().to_string(), sep="\n")
+        print("label correlations:", label_correlation(rows, cols, label).toPandas().to_string(), sep="\n")
     kept = outlier_filter(rows, cols)
     mins, maxs = column_ranges(kept, feature_cols)
     scaled = scale_with(kept, feature_cols, mins, maxs, constant=0.0)
@@ -113,13 +94,14 @@ def as_training_rows(df: DataFrame, feature_cols: Sequence[str], label: str) ->
     )
 
 
-def start_weights(models: DataFrame | None, name: str, n_in: int, seed: int = SEED):
-    """Newest stored weights of ``name`` when they fit the network, else fresh ones."""
+def start_weights(models: DataFrame | None, name: str, inputs: Sequence[str], seed: int = SEED):
+    """Newest stored weights of ``name`` when they were fitted to the same inputs and
+    layers, else fresh ones."""
     if models is not None:
         chosen = fetch_weights(latest_model(models, name))
-        if chosen is not None and len(chosen["weights"]) == network.n_weights(n_in, schemas.LAYERS):
+        if chosen is not None and list(chosen["features"]) == list(inputs) and list(chosen["layers"]) == list(schemas.LAYERS):
             return np.asarray(chosen["weights"], dtype=np.float64), chosen["file_id"]
-    return network.init(n_in, schemas.LAYERS, seed), None
+    return network.init(len(inputs), schemas.LAYERS, seed), None
 
 
 def train(spark: SparkSession, name: str, features: DataFrame, models: DataFrame | None, models_path: str | None,
@@ -132,7 +114,7 @@ def train(spark: SparkSession, name: str, features: DataFrame, models: DataFrame
     feature_cols, label, _ = KINDS[name]
     scaled, mins, maxs = prepare(features, feature_cols, label, cutoff, show_profile=True)
     prepared_rows = scaled.count()
-    start, _ = start_weights(models, name, len(feature_cols))
+    start, _ = start_weights(models, name, feature_cols)
     res = fitting.fit(spark, as_training_rows(scaled, feature_cols, label), len(feature_cols), schemas.LAYERS,
                       start, epochs=epochs, batch=BATCH)
     saved_at = saved_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -228,13 +210,13 @@ def warm_start(spark, data_dir: str, name: str = "att") -> DataFrame:
     """One epoch from the newest stored weights of ``name`` with a fresh optimiser."""
     feature_cols, label, _ = KINDS["att"]
     models = read_table(spark, data_dir, "models")
-    start, start_id = start_weights(models, name, len(feature_cols))
+    start, start_id = start_weights(models, name, feature_cols)
     rows = train_test_split(drop_incomplete(_scaled_store(spark, data_dir), feature_cols + [label]))
     res = fitting.fit(spark, as_training_rows(rows, feature_cols, label), len(feature_cols), schemas.LAYERS,
                       start, epochs=1)
     diff = np.abs(res.weights - start)
     return spark.createDataFrame(
-        [(start_id, res.train_rows // BATCH, len(res.weights), float(diff.max()), int((diff > 0).sum()))],
+        [(start_id, res.steps, len(res.weights), float(diff.max()), int((diff > 0).sum()))],
         "start_file_id string, steps bigint, n_weights bigint, max_change double, changed bigint",
     )
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,6 +44,9 @@ def tune_plans(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+_folders: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints and tables written by jobs.
 
@@ -52,21 +54,18 @@ def shared_dir(spark: SparkSession) -> str:
     fall back to a fresh temporary folder; a cluster must name a shared one, since a
     machine-local folder would not survive the loss of an executor.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or _folders.get(context.applicationId)
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        path = tempfile.mkdtemp(prefix="dugout-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        path = _folders[context.applicationId] = tempfile.mkdtemp(prefix="dugout-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder for a table written in this run."""
     base = shared_dir(spark).rstrip("/")
-    if "://" not in base:
-        os.makedirs(base, exist_ok=True)
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"

@@ -194,6 +194,12 @@ def landable(raw: DataFrame) -> DataFrame:
     return parsed(raw).where(has_team_info()).select(*LANDED_COLUMNS)
 
 
+def unlandable(raw: DataFrame) -> DataFrame:
+    """The fetches that :func:`landable` leaves out, with the reason."""
+    p = parsed(distinct_fetches(raw)).where(~has_team_info())
+    return p.select("game_id", "fetched_at", rejection_reason().alias("reason"))
+
+
 def games_in_range(schedule: DataFrame, start: Column, end: Column) -> DataFrame:
     latest = latest_schedule(schedule.select("game_id", "game_date", "pulled_at"))
     return latest.where(F.col("game_date").between(start, end)).select("game_id")
@@ -222,16 +228,25 @@ def flatten(raw: DataFrame) -> DataFrame:
             code(side).alias("team"),
             F.col("game_id").alias("game_id"),
             parse_date(F.col("doc.gameDate"), "yyyy-MM-dd").alias("game_date"),
-            to_whole(F.element_at(F.col(f"doc.{side}.pitchers"), 1)).alias("spID"),
+            to_whole(F.try_element_at(F.col(f"doc.{side}.pitchers"), F.lit(1))).alias("spID"),
             to_whole(F.col(f"{stats}.batting.runs")).alias("runs"),
             to_whole(F.col(f"{stats}.pitching.runs")).alias("runs_p"),
             *[to_number(F.col(f"{stats}.batting.{k}")).alias(c) for k, c in zip(schemas.BATTING_FIELDS, schemas.BATTING)],
             *[to_number(F.col(f"{stats}.pitching.{k}")).alias(c) for k, c in zip(schemas.PITCHING_FIELDS, schemas.PITCHING)],
             F.col("fetched_at").alias("loaded_at"),
         )
-        if side == "away":
-            # A document whose two sides carry the same code yields one row: the home side.
-            row = F.when(~code("away").eqNullSafe(code("home")), row)
         rows.append(row)
     # Both sides come out of one pass over the parsed documents.
-    return latest.select(F.inline(F.filter(F.array(*rows), lambda r: r.isNotNull())))
+    return latest.where(~same_code()).select(F.inline(F.array(*rows)))
+
+
+def same_code() -> Column:
+    """Both sides carry one team code, so a log keyed by team and game cannot hold the game."""
+    return code("home").eqNullSafe(code("away"))
+
+
+def one_code_games(raw: DataFrame) -> DataFrame:
+    """The documents that :func:`flatten` leaves out because of :func:`same_code`."""
+    p = parsed(raw.select("game_id", "fetched_at", "payload")).where(has_box())
+    latest = latest_per_key(p, ["game_id"], ["fetched_at"]).where(same_code())
+    return latest.select("game_id", "fetched_at", F.lit("same_code").alias("reason"))

@@ -1,11 +1,10 @@
 """Structured Streaming versions of the landing and feature jobs.
 
-Each stream keeps per-key state in a streaming aggregation (the newest schedule pull,
-the earliest valid document of a game) and writes the changed keys of every
-micro-batch to a folder named by the batch id through ``foreachBatch``. A replayed
-batch after a restart overwrites its own folder, so the output never holds
-duplicates, and the checkpoint lets the query resume where it stopped. Readers take,
-per key, the row of the latest batch.
+The schedule stream keeps each game's newest pull in a streaming aggregation and writes
+the changed keys of every micro-batch to a folder named by the batch id; readers take,
+per key, the row of the latest batch. The other streams append to keyed stores the rows
+that these lack. Either way a batch replayed after a restart adds nothing, and the
+checkpoint lets a query resume where it stopped.
 """
 
 from __future__ import annotations
@@ -14,12 +13,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dugout import schemas
 from dugout.session import fresh_path, tune_plans
 from dugout.sources import boxscore
-from dugout.sources.store import path_exists
-from dugout.sources.tables import latest_per_key
+from dugout.sources.store import insert_if_absent, path_exists, read_store
+from dugout.sources.tables import earliest_per_key, latest_per_key
 
 BATCH = "batch"
 
@@ -41,12 +41,15 @@ def current_rows(spark: SparkSession, out_path: str, keys: Sequence[str], schema
     return latest_per_key(rows, keys, [BATCH]).select(*schema.fieldNames())
 
 
-def file_stream(spark: SparkSession, folder: str, schema, pattern: str | None = None) -> DataFrame:
-    """Stream the Parquet files landing in ``folder`` (only names matching ``pattern``)."""
-    reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+def file_stream(spark: SparkSession, source: str, schema) -> DataFrame:
+    """Stream the Parquet files that land in ``source``, a folder or a pattern of paths."""
+    return spark.readStream.schema(schema).parquet(source)
+
+
+def table_source(data_dir: str, name: str) -> str:
+    """A table as a stream source. A stream needs a folder or a pattern, and this pattern
+    matches the table both as one file and as a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{{{name}}}.parquet"
 
 
 def _run(query) -> None:
@@ -62,12 +65,11 @@ def _run(query) -> None:
 SCHEDULE_STATE = ["game_id", "game_date", "game_type", "status", "home_score", "away_score", "pulled_at"]
 
 
-def schedule_state_stream(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                          pattern: str | None = None) -> DataFrame:
+def schedule_state_stream(spark: SparkSession, source: str, out_path: str, checkpoint: str) -> DataFrame:
     """Upsert schedule pulls by ``game_id``: the newest pull wins; a late-arriving
     older pull never replaces it. Processes what is available, then stops."""
     tune_plans(spark)
-    pulls = file_stream(spark, source, schemas.SCHEDULE, pattern)
+    pulls = file_stream(spark, source, schemas.SCHEDULE)
     state = pulls.groupBy("game_id").agg(
         F.max_by(F.struct(*SCHEDULE_STATE), F.col("pulled_at")).alias("s")
     ).select("s.*")
@@ -81,36 +83,34 @@ def schedule_state_stream(spark: SparkSession, source: str, out_path: str, check
 # Box score documents
 
 
-def boxscore_stream_ingest(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                           pattern: str | None = None) -> DataFrame:
-    """Land one valid document per game as documents stream in: the earliest fetch
-    wins even when it arrives after a later one. Invalid documents go to a quarantine
-    table beside the landing table."""
+def boxscore_stream_ingest(spark: SparkSession, source: str, out_path: str, checkpoint: str) -> DataFrame:
+    """Land valid documents as they stream in, each fetch once, and return one per game:
+    the earliest fetch, even when it arrives after a later one.
+
+    Every micro-batch appends the fetches that the landing table lacks, so nothing is kept
+    in streaming state and a replayed batch adds nothing. Invalid documents go to a
+    quarantine table beside it in the same way.
+    """
     tune_plans(spark)
-    raw = file_stream(spark, source, schemas.BOXSCORE_RAW, pattern)
-    checked = boxscore.parsed(raw)
-    valid = checked.where(boxscore.has_team_info()).select(
-        "game_id", boxscore.text_key("home_name").alias("home_name"), "fetched_at", "payload")
-    landed = valid.groupBy("game_id").agg(
-        F.min_by(F.struct("game_id", "home_name", "fetched_at", "payload"), F.col("fetched_at")).alias("d")
-    ).select("d.*")
-    rejected = checked.where(~boxscore.has_team_info()).select(
-        "game_id", "fetched_at", boxscore.rejection_reason().alias("reason"))
-    q1 = (landed.writeStream.outputMode("update").foreachBatch(batch_writer(out_path))
-          .option("checkpointLocation", checkpoint + "/landed").trigger(availableNow=True).start())
-    q2 = (rejected.writeStream.outputMode("append").format("parquet").option("path", out_path + "_quarantine")
-          .option("checkpointLocation", checkpoint + "/quarantine").trigger(availableNow=True).start())
-    _run(q1)
-    _run(q2)
-    return current_rows(spark, out_path, ["game_id"], valid.schema)
+    fetch = ["game_id", "fetched_at"]
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        valid = boxscore.landable(batch).withColumn("home_name", boxscore.text_key("home_name"))
+        insert_if_absent(spark, valid, out_path, fetch)
+        insert_if_absent(spark, boxscore.unlandable(batch), out_path + "_quarantine", fetch)
+
+    query = (file_stream(spark, source, schemas.BOXSCORE_RAW).writeStream.foreachBatch(land)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    _run(query)
+    landed = T.StructType([schemas.BOXSCORE_RAW[c] for c in boxscore.LANDED_COLUMNS])
+    return earliest_per_key(read_store(spark, out_path, landed), ["game_id"], ["fetched_at"])
 
 
 # ---------------------------------------------------------------------------
 # Attack features
 
 
-def attack_features_stream(spark: SparkSession, source: str, store_path: str, log_path: str, checkpoint: str,
-                           pattern: str | None = None) -> DataFrame:
+def attack_features_stream(spark: SparkSession, source: str, store_path: str, log_path: str, checkpoint: str) -> DataFrame:
     """Keep the attack store current as game-log rows stream in.
 
     Every micro-batch is appended to the game-log table; for the teams it touches,
@@ -119,11 +119,10 @@ def attack_features_stream(spark: SparkSession, source: str, store_path: str, lo
     appended (stored rows are never updated).
     """
     from dugout.plans.features import attack_features
-    from dugout.sources.store import insert_if_absent
     from dugout.sources.tables import game_log
 
     tune_plans(spark)
-    rows = file_stream(spark, source, schemas.BOX_SCORE, pattern)
+    rows = file_stream(spark, source, schemas.BOX_SCORE)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log_path}/{BATCH}={batch_id}")
@@ -148,12 +147,12 @@ def attack_features_stream(spark: SparkSession, source: str, store_path: str, lo
 
 def schedule_state_stream_job(spark, data_dir: str) -> DataFrame:
     out = fresh_path(spark, "schedule_state")
-    return schedule_state_stream(spark, data_dir, out, out + "_checkpoint", "schedule.parquet")
+    return schedule_state_stream(spark, table_source(data_dir, "schedule"), out, out + "_checkpoint")
 
 
 def boxscore_stream_ingest_job(spark, data_dir: str) -> DataFrame:
     out = fresh_path(spark, "boxscore_stream")
-    return boxscore_stream_ingest(spark, data_dir, out, out + "_checkpoint", "boxscore_raw.parquet")
+    return boxscore_stream_ingest(spark, table_source(data_dir, "boxscore_raw"), out, out + "_checkpoint")
 
 
 def attack_features_stream_job(spark, data_dir: str) -> DataFrame:
@@ -162,4 +161,4 @@ def attack_features_stream_job(spark, data_dir: str) -> DataFrame:
 
     store = fresh_path(spark, "attack_store_stream")
     seed_store(spark, read_table(spark, data_dir, "attack_store"), store)
-    return attack_features_stream(spark, data_dir, store, store + "_log", store + "_checkpoint", "box_score.parquet")
+    return attack_features_stream(spark, table_source(data_dir, "box_score"), store, store + "_log", store + "_checkpoint")

@@ -53,12 +53,12 @@ def learnable(spark, n=1200):
     return df.withColumn("key", F.xxhash64("game_id"))
 
 
-@pytest.mark.parametrize("shards", [1, 3])
-def test_fit_beats_the_mean(spark, shards):
+@pytest.mark.parametrize("shard_batches", [64, 10])
+def test_fit_beats_the_mean(spark, shard_batches):
     df = learnable(spark)
     layers = [32, 16, 1]
     res = fitting.fit(spark, df, 3, layers, network.init(3, layers, 7), epochs=40, lr=3e-3, dropout=0.0,
-                      shards=shards)
+                      shard_batches=shard_batches)
     labels = df.where("split = 'test'").select("label").toPandas()["label"]
     baseline = float(((labels - labels.mean()) ** 2).mean())
     assert np.isfinite(res.weights).all()

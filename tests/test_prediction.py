@@ -77,7 +77,7 @@ def test_backtest_matches_brute_force(spark, sf001):
 def test_missing_away_side_gives_no_prediction(spark, sf001):
     schedule, raw = read_table(spark, sf001, "schedule"), read_table(spark, sf001, "boxscore_raw")
     games = matchups.slate(schedule, raw, *SPAN)
-    attack, defend = matchups.refreshed_features(spark, sf001)
+    attack, defend = matchups.refreshed_features(spark, sf001, games, SPAN[0])
     some = games.join(attack.selectExpr("team AS home", "game_id"), ["home", "game_id"], "left_semi") \
         .join(attack.selectExpr("team AS away", "game_id"), ["away", "game_id"], "left_semi").limit(1).collect()[0]
     without_away = attack.where(~((attack.team == some["away"]) & (attack.game_id == some["game_id"])))
