@@ -428,3 +428,25 @@ def attack_feature_refresh(spark, data_dir: str) -> DataFrame:
 
 def defend_feature_refresh(spark, data_dir: str) -> DataFrame:
     return refresh_store(spark, data_dir, "defend")
+
+
+def attack_feature_refresh_since(spark, data_dir: str, since="2023-01-01", store_path: str | None = None) -> DataFrame:
+    """The attack refresh in two runs: games before ``since``, then an incremental run from
+    ``since`` on. The store ends as one full refresh leaves it; ``origin`` says whether a row
+    was 'stored' already or came with the run 'before' or 'since'. A rerun adds nothing."""
+    from dugout import schemas
+    from dugout.functions import date_param
+    from dugout.session import fresh_path
+    from dugout.sources.store import insert_if_absent, path_exists, seed_store
+    from dugout.sources.tables import read_table
+
+    store_path = store_path or fresh_path(spark, "attack_store")
+    if not path_exists(spark, store_path):
+        seed_store(spark, read_table(spark, data_dir, "attack_store").withColumn("origin", F.lit("stored")), store_path)
+    log = _log(spark, data_dir)
+    # Windows only look back, so earlier games need no later rows.
+    earlier = attack_features(log.where(F.col("game_date") < date_param(since)))
+    for origin, rows in (("before", earlier), ("since", attack_features(log, since=since))):
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ATTACK_STORE.fields], F.lit(origin).alias("origin"))
+        store = insert_if_absent(spark, rows, store_path, ["team", "game_id"])
+    return store

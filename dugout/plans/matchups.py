@@ -390,69 +390,50 @@ def union_teams_job(spark, data_dir: str) -> DataFrame:
 # Upcoming games
 
 
-NOT_PLAYED = ["Scheduled", "Pre-Game", "Warmup"]
+NOT_BEGUN = ["Scheduled", "Pre-Game", "Warmup"]
 
 
-def name_key(c) -> F.Column:
-    """Team name compared without case or repeated spaces."""
-    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))
+def predict_upcoming(pitching: DataFrame, log: DataFrame, versions: dict) -> DataFrame:
+    """Score games not yet played, scaled with the ranges saved with each model.
 
-
-def team_codes(raw: DataFrame) -> DataFrame:
-    """Team name -> code, learned from the landed documents: the home name of each fetch
-    and the short name plus nickname in its team info, most frequent code per name."""
-    from dugout.sources.boxscore import parsed
-
-    docs = parsed(raw.select("home_name", "payload")).where(F.col("is_object"))
-    pairs = [docs.select(F.col("home_name").alias("name"), F.col("doc.teamInfo.home.abbreviation").alias("code"))]
-    for s in SIDES:
-        info = f"doc.teamInfo.{s}"
-        pairs.append(docs.select(F.concat_ws(" ", F.col(f"{info}.shortName"), F.col(f"{info}.teamName")).alias("name"),
-                                 F.col(f"{info}.abbreviation").alias("code")))
-    allp = union_teams(pairs).select(name_key(F.col("name")).alias("key"), F.upper(F.trim("code")).alias("code"))
-    return allp.where(F.col("key").isNotNull() & F.col("code").rlike("^[A-Z]{3}$")).groupBy("key").agg(
-        F.mode("code").alias("code"))
-
-
-def predict_upcoming(schedule: DataFrame, raw: DataFrame, log: DataFrame, versions: dict) -> DataFrame:
-    """Score games not yet played from each team's latest complete five-game windows,
-    scaled with the ranges saved with each model."""
+    ``pitching`` has the expected starters' form for both sides of each game
+    (:func:`dugout.plans.rotation.upcoming_pitching_form`); batting form is each team's
+    latest complete five-game window. Games without both forms on both sides are left out.
+    """
     from dugout.plans.features import latest_form
 
-    games = latest_schedule(schedule).where(F.col("status").isin(NOT_PLAYED))
-    codes = team_codes(raw)
-    for s in SIDES:
-        games = games.join(codes.select(F.col("key").alias(f"{s}_key"), F.col("code").alias(s)),
-                           name_key(F.col(f"{s}_name")) == F.col(f"{s}_key"))
-    side_rows = sides(games.select("game_id", "game_date", "home", "away"))
+    batting = latest_form(log, ["team"], schemas.ATTACK_STATS).toDF("team", "form_game_id", "form_date", *schemas.ATTACK_FEATURES)
     forms = {
-        "att": latest_form(log, ["team"], schemas.ATTACK_STATS).toDF(
-            "team", "form_game_id", "form_date", *schemas.ATTACK_FEATURES),
-        "def": latest_form(log, ["team"], schemas.DEFEND_STATS).toDF(
-            "team", "form_game_id", "form_date", *schemas.DEFEND_FEATURES),
+        "att": pitching.select("game_id", "side", "game_date", "team").join(batting, "team"),
+        "def": pitching.where(F.col("form").isNotNull()),
     }
-    out = side_rows
+    scored = {}
     for name, col_out in (("att", "pred_score"), ("def", "pred_loss")):
         v = versions[name]
         cols = list(v["features"])
-        rows = side_rows.join(forms[name], "team")
         if v["mins"] is not None and v["maxs"] is not None:
-            rows = scale_with(rows, cols, v["mins"], v["maxs"])
+            rows = scale_with(forms[name], cols, v["mins"], v["maxs"])
         else:
-            rows = minmax_scale_by(rows, cols, ["game_date", "side"])
-        rows = score(rows, cols, np.asarray(v["weights"]), len(cols), v["layers"], col_out)
-        keep = ["game_id", "side", col_out] + (["form_date"] if name == "att" else [])
-        out = out.join(rows.select(*keep), ["game_id", "side"])
+            rows = minmax_scale_by(forms[name], cols, ["game_date", "side"])
+        scored[name] = score(rows, cols, np.asarray(v["weights"]), len(cols), v["layers"], col_out)
+    out = scored["att"].select("game_id", "side", "game_date", "team", "form_date", "pred_score").join(
+        scored["def"].select("game_id", "side", "spID", F.col("form").alias("pitching"), "pred_loss"), ["game_id", "side"])
     out = out.withColumn("win_rate", pythagorean_win_rate("pred_score", "pred_loss"))
-    paired = by_side(out, ["pred_score", "pred_loss", "win_rate", "form_date"], keep=["game_date", "home", "away"])
-    return paired.select("game_id", "game_date", "home", "away",
-                         "pred_score_x", "pred_loss_x", "win_rate_x", "form_date_x",
-                         "pred_score_y", "pred_loss_y", "win_rate_y", "form_date_y",
+    shown = ["spID", "pitching", "pred_score", "pred_loss", "win_rate", "form_date"]
+    paired = by_side(out, ["team", *shown], keep=["game_date"])
+    return paired.select("game_id", "game_date", F.col("team_x").alias("home"), F.col("team_y").alias("away"),
+                         *[c + SUFFIX[s] for s in SIDES for c in shown],
                          (F.col("win_rate_x") - F.col("win_rate_y")).alias("winner"))
 
 
 def predict_upcoming_games(spark, data_dir: str) -> DataFrame:
+    """Predictions for every game that has not begun, from current team and starter form."""
+    from dugout.plans.audits import team_name_codes
     from dugout.plans.features import _log
+    from dugout.plans.rotation import upcoming_pitching_form
 
-    schedule, raw, models = _tables(spark, data_dir, "schedule", "boxscore_raw", "models")
-    return predict_upcoming(schedule, raw, _log(spark, data_dir), newest_versions(models))
+    schedule, raw, models, probable = _tables(spark, data_dir, "schedule", "boxscore_raw", "models", "probable_starters")
+    log = _log(spark, data_dir)
+    ahead = latest_schedule(schedule).where(F.col("status").isin(NOT_BEGUN)).select("game_id")
+    pitching = upcoming_pitching_form(schedule, team_name_codes(schedule, raw), log, probable)
+    return predict_upcoming(pitching.join(ahead, "game_id", "left_semi").checkpoint(), log, newest_versions(models))

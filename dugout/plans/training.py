@@ -69,17 +69,30 @@ def minibatches(df: DataFrame, keys: Sequence[str] = KEY, size: int = BATCH, epo
 # Preparation
 
 
+def training_rows(features: DataFrame, feature_cols: Sequence[str], label: str, cutoff=CUTOFF) -> tuple[DataFrame, DataFrame]:
+    """Complete rows before ``cutoff``, and those left without outliers (label last)."""
+    cols = [*feature_cols, label]
+    rows = drop_incomplete(cutoff_filter(features, "game_date", cutoff), [*KEY, *cols])
+    return rows, outlier_filter(rows, cols)
+
+
+def profile_stages(rows: DataFrame, kept: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
+    """Statistics and label correlation of each column, 'before' and 'after' outliers go."""
+    stages = [
+        describe(df, cols).join(label_correlation(df, cols, label), "column").select(F.lit(stage).alias("stage"), "*")
+        for stage, df in (("before", rows), ("after", kept))]
+    return stages[0].unionByName(stages[1])
+
+
 def prepare(features: DataFrame, feature_cols: Sequence[str], label: str, cutoff=CUTOFF, show_profile: bool = False):
     """Rows before ``cutoff`` without NULLs, outlier-filtered (label last) and scaled.
 
     Returns the scaled rows with ``split`` and the ranges (mins, maxs) used.
     """
-    cols = list(feature_cols) + [label]
-    rows = drop_incomplete(cutoff_filter(features, "game_date", cutoff), [*KEY, *cols])
+    rows, kept = training_rows(features, feature_cols, label, cutoff)
     if show_profile:
-        print("training rows profile:", describe(rows, cols).toPandas().to_string(), sep="\n")
-        print("label correlations:", label_correlation(rows, cols, label).toPandas().to_string(), sep="\n")
-    kept = outlier_filter(rows, cols)
+        table = profile_stages(rows, kept, [*feature_cols, label], label).toPandas()
+        print("training rows before and after outlier removal:", table.to_string(), sep="\n")
     mins, maxs = column_ranges(kept, feature_cols)
     scaled = scale_with(kept, feature_cols, mins, maxs, constant=0.0)
     return train_test_split(scaled), mins, maxs
@@ -176,6 +189,17 @@ def loss_history(spark, data_dir: str) -> DataFrame:
     return train_job(spark, data_dir, "att")[1]
 
 
+def training_profile(spark, data_dir: str) -> DataFrame:
+    """Both models' training rows in figures, before and after outlier removal."""
+    from dugout.plans.features import refresh_store
+
+    out = []
+    for name, (feature_cols, label, kind) in KINDS.items():
+        rows, kept = training_rows(refresh_store(spark, data_dir, kind), feature_cols, label)
+        out.append(profile_stages(rows, kept, [*feature_cols, label], label).select(F.lit(name).alias("model"), "*"))
+    return out[0].unionByName(out[1])
+
+
 def _scaled_store(spark, data_dir: str, name: str = "att") -> DataFrame:
     feature_cols, label, kind = KINDS[name]
     store = read_table(spark, data_dir, f"{kind}_store")

@@ -77,6 +77,7 @@ MODELS = _fields(
     "model_name string, file_id string, inserted_time timestamp_ntz, features array<string>, "
     "layers array<int>, weights array<double>, mins array<double>, maxs array<double>"
 )
+PROBABLE_STARTERS = _fields("game_id bigint, side string, spID bigint, announced_at timestamp")
 EVENTS = _fields("event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string")
 
 TABLES = {
@@ -85,6 +86,7 @@ TABLES = {
     "box_score": BOX_SCORE,
     "attack_store": ATTACK_STORE,
     "defend_store": DEFEND_STORE,
+    "probable_starters": PROBABLE_STARTERS,
     "models": MODELS,
     "events": EVENTS,
 }

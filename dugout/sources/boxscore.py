@@ -44,6 +44,30 @@ PAYLOAD = T.StructType([
     T.StructField("away", SIDE),
 ])
 
+# Players are kept as text, one JSON object each, so that a broken entry spoils no other.
+SIDE_PLAYERS = T.StructType([
+    T.StructField("teamStats", _strings(["batting"])),
+    T.StructField("pitchers", T.ArrayType(S)),
+    T.StructField("battingOrder", T.ArrayType(S)),
+    T.StructField("players", T.MapType(S, S)),
+])
+PLAYERS_PAYLOAD = T.StructType([
+    *[f for f in PAYLOAD.fields if f.name in ("gameDate", "teamInfo")],
+    T.StructField("home", SIDE_PLAYERS),
+    T.StructField("away", SIDE_PLAYERS),
+])
+# Column of the player log: field of the document.
+PLAYER_BATTING = {"at_bats": "atBats", "hits": "hits", "runs": "runs", "walks": "baseOnBalls", "strikeouts": "strikeOuts"}
+PLAYER_PITCHING = {"outs": "outs", "hits_allowed": "hits", "earned_runs": "earnedRuns", "strikeouts_pitched": "strikeOuts",
+                   "pitches": "numberOfPitches"}
+PLAYER = T.StructType([
+    T.StructField("position", S),
+    T.StructField("stats", T.StructType([
+        T.StructField("batting", _strings(PLAYER_BATTING.values())),
+        T.StructField("pitching", _strings(PLAYER_PITCHING.values())),
+    ])),
+])
+
 SIDES = ("home", "away")
 
 
@@ -57,8 +81,8 @@ def spread(raw: DataFrame) -> DataFrame:
     return raw
 
 
-def parsed(raw: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed fields) and ``is_object`` (payload is a whole JSON object).
+def parsed(raw: DataFrame, fields: T.StructType = PAYLOAD) -> DataFrame:
+    """Add ``doc`` (the parsed ``fields``) and ``is_object`` (payload is a whole JSON object).
 
     ``json_object_keys`` is NULL for anything but a complete JSON object, which also
     rejects truncated documents whose prefix would parse partially. Each document is
@@ -69,7 +93,7 @@ def parsed(raw: DataFrame) -> DataFrame:
     # Produced by a generator so that filters on ``doc`` stay above it: pushed below a
     # plain projection, each filter would parse the document again.
     parse = F.struct(
-        F.from_json("payload", PAYLOAD).alias("doc"),
+        F.from_json("payload", fields).alias("doc"),
         F.coalesce(F.json_object_keys("payload").isNotNull(), F.lit(False)).alias("is_object"),
     )
     return raw.select("*", F.inline(F.array(parse)))
@@ -250,3 +274,28 @@ def one_code_games(raw: DataFrame) -> DataFrame:
     p = parsed(raw.select("game_id", "fetched_at", "payload")).where(has_box())
     latest = latest_per_key(p, ["game_id"], ["fetched_at"]).where(same_code())
     return latest.select("game_id", "fetched_at", F.lit("same_code").alias("reason"))
+
+
+def player_game_log(raw: DataFrame) -> DataFrame:
+    """One row per player and game from the latest complete document of each game.
+
+    Players are the entries named ``ID`` and digits. A count that is missing or no whole
+    number is NULL, so a player who did not pitch has no pitching counts.
+    """
+    p = parsed(raw.select("game_id", "fetched_at", "payload"), PLAYERS_PAYLOAD).where(has_box())
+    latest = latest_per_key(p, ["game_id"], ["fetched_at"])
+    sides = F.array(*[
+        F.struct(F.lit(s).alias("side"), code(s).alias("team"), F.col(f"doc.{s}.pitchers").alias("pitchers"),
+                 F.col(f"doc.{s}.battingOrder").alias("order"), F.col(f"doc.{s}.players").alias("players"))
+        for s in SIDES])
+    rows = latest.select("game_id", parse_date(F.col("doc.gameDate"), "yyyy-MM-dd").alias("game_date"), F.inline(sides))
+    rows = rows.select("*", F.explode("players").alias("name", "entry")).where(F.col("name").rlike("^ID[0-9]+$"))
+    player = F.substring(F.col("name"), 3, 40).try_cast("bigint")
+    rows = rows.withColumn("player_id", player).withColumn("line", F.from_json("entry", PLAYER))
+    batted = F.exists("order", lambda x: F.coalesce(to_whole(x) == F.col("player_id"), F.lit(False)))
+    pitched = to_whole(F.try_element_at("pitchers", F.lit(1))) == F.col("player_id")
+    return rows.select(
+        "game_id", "side", "player_id", "team", "game_date", F.col("line.position").alias("position"),
+        (F.coalesce(batted, F.lit(False)) | F.coalesce(pitched, F.lit(False))).alias("started"),
+        *[to_whole(F.col(f"line.stats.batting.{k}")).alias(c) for c, k in PLAYER_BATTING.items()],
+        *[to_whole(F.col(f"line.stats.pitching.{k}")).alias(c) for c, k in PLAYER_PITCHING.items()])

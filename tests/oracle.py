@@ -9,7 +9,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["schedule", "boxscore_raw", "box_score", "attack_store", "defend_store", "models", "events"]
+TABLES = ["schedule", "boxscore_raw", "box_score", "attack_store", "defend_store", "models", "events",
+          "probable_starters"]
 
 
 def query_sql(name: str) -> str:
