@@ -48,11 +48,6 @@ def model_save(spark, data_dir: str, saved_at: str = "2023-01-29 04:00:00", fact
                .withColumn("mins", F.lit(None).cast("array<double>"))
                .withColumn("maxs", F.lit(None).cast("array<double>"))
                .drop("file_id"))
-    from dugout.sources.models import new_file_id
-
-    taken = {r["file_id"] for r in models.select("file_id").collect()}
-    fid = new_file_id(when.replace(tzinfo=dt.timezone.utc).timestamp())
-    while fid in taken:
-        fid = new_file_id(when.replace(tzinfo=dt.timezone.utc).timestamp())
+    fid = registry.unused_file_id(models, when.replace(tzinfo=dt.timezone.utc).timestamp())
     return registry.model_save(spark, path, version.withColumn("file_id", F.lit(fid))).select(
         *[f.name for f in schemas.MODELS.fields])

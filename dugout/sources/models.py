@@ -16,7 +16,6 @@ from dugout import schemas
 from dugout.sources.store import read_store
 
 
-
 def _newest() -> list:
     """Newest first: latest save time, then greatest id."""
     return [F.col("inserted_time").desc(), F.col("file_id").desc()]
@@ -57,6 +56,14 @@ def new_file_id(saved_at: float | None = None) -> str:
     return f"{seconds & 0xFFFFFFFF:08x}{os.urandom(8).hex()}"
 
 
+def unused_file_id(stored: DataFrame, saved_at: float | None = None) -> str:
+    """A new id that no row of ``stored`` has."""
+    fid = new_file_id(saved_at)
+    while stored.where(F.col("file_id") == fid).limit(1).count():
+        fid = new_file_id(saved_at)
+    return fid
+
+
 def fetch_weights(version: DataFrame) -> dict:
     """Bring one chosen version to the driver (its size is fixed by the layer widths,
     not by the data) to broadcast it for training or scoring."""
@@ -72,12 +79,8 @@ def model_save(spark: SparkSession, models_path: str, version: DataFrame) -> Dat
     A version without ``file_id`` gets a fresh one that no stored row has.
     """
     stored = read_store(spark, models_path, schemas.MODELS)
-    taken = {r["file_id"] for r in stored.select("file_id").collect()}
     if "file_id" not in version.columns or version.where(F.col("file_id").isNull()).limit(1).count():
-        fid = new_file_id()
-        while fid in taken:
-            fid = new_file_id()
-        version = version.withColumn("file_id", F.lit(fid))
+        version = version.withColumn("file_id", F.lit(unused_file_id(stored)))
     out = version.select(*[F.col(f.name).cast(f.dataType) for f in schemas.MODELS.fields])
     out.write.mode("append").parquet(models_path)
     return spark.read.schema(schemas.MODELS).parquet(models_path)
