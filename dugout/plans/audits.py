@@ -102,13 +102,13 @@ def team_name_codes_job(spark, data_dir: str, store_path: str | None = None) ->
 
 
 def stale_feature_rows_job(spark, data_dir: str) -> DataFrame:
-    return stale_feature_rows(read_table(spark, data_dir, "attack_store"), attack_features(_log(spark, data_dir)))
+    return stale_feature_rows(read_table(spark, data_dir, "attack_store"), attack_features(_log(spark, data_dir, schemas.ATTACK_STATS)))
 
 
 def same_day_leak_audit_job(spark, data_dir: str) -> DataFrame:
-    return same_day_leak_audit(next_game_label_join(_log(spark, data_dir)))
+    return same_day_leak_audit(next_game_label_join(_log(spark, data_dir, schemas.ATTACK_STATS)))
 
 
 def log_feed_reconciliation_job(spark, data_dir: str) -> DataFrame:
     feed = flatten(read_table(spark, data_dir, "boxscore_raw"))
-    return log_feed_reconciliation(_log(spark, data_dir), feed)
+    return log_feed_reconciliation(_log(spark, data_dir, ["runs"]), feed)

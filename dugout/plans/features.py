@@ -340,59 +340,64 @@ def defend_features_strict(log: DataFrame, n: int = N, split_rows: int = SPLIT_R
 # Jobs over a table folder
 
 
-def _log(spark, data_dir: str) -> DataFrame:
-    """The deduplicated game log, checkpointed to the shared folder: the feature windows
-    and their heavy-entity checks all read it, so the dedupe shuffle runs once and a
-    lost executor does not replay it."""
-    from dugout.session import shared_dir
+def _log(spark, data_dir: str, stats: Sequence[str] | None = None) -> DataFrame:
+    """The deduplicated game log with the statistics ``stats`` (default: all), written to
+    the shared folder: the feature windows and their heavy-entity checks all read it, each
+    only its own columns, so the dedupe shuffle runs once and a lost executor does not
+    replay it."""
+    from dugout.session import fresh_path
     from dugout.sources.tables import game_log, read_table
 
-    shared_dir(spark)
-    return game_log(read_table(spark, data_dir, "box_score")).checkpoint(eager=True)
+    rows = read_table(spark, data_dir, "box_score")
+    if stats is not None:
+        rows = rows.select(*schemas.ID_COLUMNS, *stats, "loaded_at")
+    path = fresh_path(spark, "game_log")
+    game_log(rows).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def rolling_attack_job(spark, data_dir: str) -> DataFrame:
-    return rolling_attack(_log(spark, data_dir))
+    return rolling_attack(_log(spark, data_dir, schemas.ATTACK_STATS))
 
 
 def rolling_defend_job(spark, data_dir: str) -> DataFrame:
-    return rolling_defend(_log(spark, data_dir))
+    return rolling_defend(_log(spark, data_dir, schemas.DEFEND_STATS))
 
 
 def rolling_starter_job(spark, data_dir: str) -> DataFrame:
-    return rolling_starter(_log(spark, data_dir))
+    return rolling_starter(_log(spark, data_dir, schemas.DEFEND_STATS))
 
 
 def next_game_label_join_job(spark, data_dir: str) -> DataFrame:
-    return next_game_label_join(_log(spark, data_dir))
+    return next_game_label_join(_log(spark, data_dir, schemas.ATTACK_STATS))
 
 
 def next_start_label_join_job(spark, data_dir: str) -> DataFrame:
-    return next_start_label_join(_log(spark, data_dir))
+    return next_start_label_join(_log(spark, data_dir, schemas.DEFEND_STATS))
 
 
 def starter_else_team_job(spark, data_dir: str) -> DataFrame:
-    return starter_else_team(_log(spark, data_dir))
+    return starter_else_team(_log(spark, data_dir, schemas.DEFEND_STATS))
 
 
 def distinct_starters_job(spark, data_dir: str) -> DataFrame:
-    return distinct_starters(_log(spark, data_dir))
+    return distinct_starters(_log(spark, data_dir, []))
 
 
 def team_latest_form_job(spark, data_dir: str) -> DataFrame:
-    return team_latest_form(_log(spark, data_dir))
+    return team_latest_form(_log(spark, data_dir, schemas.ATTACK_STATS))
 
 
 def starter_latest_form_job(spark, data_dir: str) -> DataFrame:
-    return starter_latest_form(_log(spark, data_dir))
+    return starter_latest_form(_log(spark, data_dir, schemas.DEFEND_STATS))
 
 
 def attack_features_strict_job(spark, data_dir: str) -> DataFrame:
-    return attack_features_strict(_log(spark, data_dir))
+    return attack_features_strict(_log(spark, data_dir, schemas.ATTACK_STATS))
 
 
 def defend_features_strict_job(spark, data_dir: str) -> DataFrame:
-    return defend_features_strict(_log(spark, data_dir))
+    return defend_features_strict(_log(spark, data_dir, schemas.DEFEND_STATS))
 
 
 def refresh_store(spark, data_dir: str, kind: str, store_path: str | None = None, since=None,
@@ -406,7 +411,6 @@ def refresh_store(spark, data_dir: str, kind: str, store_path: str | None = None
     daily run, whose windows cover the recent slice instead of the whole history.
     ``log`` passes an already deduplicated game log to share between refreshes.
     """
-    from dugout import schemas
     from dugout.session import fresh_path
     from dugout.sources.store import insert_if_absent, seed_store
     from dugout.sources.tables import read_table
@@ -416,7 +420,8 @@ def refresh_store(spark, data_dir: str, kind: str, store_path: str | None = None
     if store_path is None:
         store_path = fresh_path(spark, table)
         seed_store(spark, read_table(spark, data_dir, table), store_path)
-    log = _log(spark, data_dir) if log is None else log
+    if log is None:
+        log = _log(spark, data_dir, schemas.ATTACK_STATS if kind == "attack" else schemas.DEFEND_STATS)
     new = attack_features(log, since=since) if kind == "attack" else defend_features(log, since=since)
     new = new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     return insert_if_absent(spark, new, store_path, ["team", "game_id"])
@@ -434,7 +439,6 @@ def attack_feature_refresh_since(spark, data_dir: str, since="2023-01-01", store
     """The attack refresh in two runs: games before ``since``, then an incremental run from
     ``since`` on. The store ends as one full refresh leaves it; ``origin`` says whether a row
     was 'stored' already or came with the run 'before' or 'since'. A rerun adds nothing."""
-    from dugout import schemas
     from dugout.functions import date_param
     from dugout.session import fresh_path
     from dugout.sources.store import insert_if_absent, path_exists, seed_store
@@ -443,7 +447,7 @@ def attack_feature_refresh_since(spark, data_dir: str, since="2023-01-01", store
     store_path = store_path or fresh_path(spark, "attack_store")
     if not path_exists(spark, store_path):
         seed_store(spark, read_table(spark, data_dir, "attack_store").withColumn("origin", F.lit("stored")), store_path)
-    log = _log(spark, data_dir)
+    log = _log(spark, data_dir, schemas.ATTACK_STATS)
     # Windows only look back, so earlier games need no later rows.
     earlier = attack_features(log.where(F.col("game_date") < date_param(since)))
     for origin, rows in (("before", earlier), ("since", attack_features(log, since=since))):
