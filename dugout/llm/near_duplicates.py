@@ -28,6 +28,7 @@ BANDS, ROWS = 32, 6
 BUCKETS = BANDS * ROWS
 LOOSE = 0.5
 BLOCK_DOCS, BLOCK_SHINGLES, PIVOTS = 1024, 1 << 20, 16
+SALTS = 64
 _BUCKET_SALT = mix(np.arange(1, BUCKETS + 1, dtype=np.uint64))
 
 
@@ -197,6 +198,14 @@ def _confirm(groups: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInArrow(_compare(percent), "a long, b long")
 
 
+def _with_group(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` with what ``groups`` says of their loose group. Only split groups, which are
+    large and few, are in ``groups``; the rows of each are dealt over many tasks."""
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("node", F.lit(3)), F.lit(SALTS)).cast("int"))
+    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, ["loose", "_salt"], how).drop("_salt")
+
+
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
     """``id_col``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, the
@@ -230,7 +239,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     # Blocks of a loose group: as many as keep each within the bounds.
     total = members.groupBy("loose").agg(F.count("*").alias("_docs"), F.sum(F.length("hashes") / 8).alias("_shingles"))
     blocks = total.select("loose", F.greatest(F.ceil(F.col("_docs") / BLOCK_DOCS), F.ceil(F.col("_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    members = members.join(blocks, "loose").withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    members = _with_group(members, blocks.where("blocks > 1"), "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    members = members.withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")))
     split = members.where("blocks > 1")
     turn = F.row_number().over(Window.partitionBy("loose").orderBy(F.xxhash64("node", F.lit(1)), "node"))
     pivots = (split.select("loose", "blocks", "node").withColumn("_turn", turn).where(F.col("_turn") <= PIVOTS)
@@ -243,12 +253,12 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     placed = split.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
     parts = placed.groupBy("loose", "component").agg(F.count("*").alias("size"))
     main = parts.groupBy("loose").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
-    apart = placed.join(main, "loose").where("component != main").select("loose", "blocks", "node", "hashes")
+    apart = _with_group(placed, main).where("component != main").select("loose", "blocks", "node", "hashes")
     chunks = apart.groupBy("loose").agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum(F.length("hashes") / 8) / BLOCK_SHINGLES)).alias("chunks"))
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    met = (apart.join(chunks, "loose").withColumn("chunk", F.pmod(F.xxhash64("node", F.lit(2)), F.col("chunks")))
+    met = (_with_group(apart, chunks).withColumn("chunk", F.pmod(F.xxhash64("node", F.lit(2)), F.col("chunks")))
            .withColumn("part", F.explode(every)).withColumn("part", F.col("part") * F.col("chunks") + F.col("chunk")))
-    rest = split.join(chunks, "loose").withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+    rest = _with_group(split, chunks).withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
     rest = rest.withColumn("part", F.col("part") * F.col("chunks") + F.col("chunk"))
     second = _confirm(met.select(*columns).unionByName(rest.select(*columns)), percent)
     known = first.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
