@@ -117,10 +117,12 @@ def written(spans: str) -> Column:
 
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every found span of the text replaced by ``mask``; nothing else changes.
-    Overlapping spans are masked as one."""
-    keyed = _keyed(docs, id_col, text_col)
-    found = _spans(keyed.select(*KEY, text_col), text_col, SCOPE).withColumnRenamed("found", "_found")
-    text = F.col(text_col)
+    Overlapping spans are masked as one, and a null text stays null. Other columns may have
+    any name."""
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    keyed = _keyed(rows, "_id", "_text")
+    found = _spans(keyed.select(*KEY, "_text"), "_text", SCOPE)
+    text = F.col("_text")
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
 
     def step(done: Column, span: Column) -> Column:
@@ -128,10 +130,10 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask
         more = F.when(span["start"] >= done["at"], F.concat(done["text"], kept, F.lit(mask))).otherwise(done["text"])
         return F.struct(more.alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
 
-    clean = F.aggregate("_found", start, step, lambda done: F.concat(
+    clean = F.aggregate("found", start, step, lambda done: F.concat(
         done["text"], text.substr((done["at"] + 1).cast("int"), F.length(text))))
-    redacted = F.when(F.col("_found").isNull(), text).otherwise(clean)
-    return keyed.join(found, KEY, "left").withColumn(text_col, redacted).select(*docs.columns)
+    redacted = F.when(F.col("found").isNull(), text).otherwise(clean)
+    return keyed.join(found, KEY, "left").select(F.col("_row").withField(text_col, redacted).alias("_row")).select("_row.*")
 
 
 def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
