@@ -184,7 +184,7 @@ def latest_form(log: DataFrame, entity: Sequence[str], stats: Sequence[str], n:
     """Each entity's most recent complete window."""
     f = form(log, entity, stats, n).where(F.col("win.ok"))
     latest = F.max_by(F.col("win"), F.struct("game_date", "game_id"))
-    out = f.groupBy(*entity).agg(latest.alias("w"), F.count(F.lit(1)).alias("_complete"))
+    out = f.groupBy(*entity).agg(latest.alias("w"))
     return out.select(
         *entity,
         F.col("w.game_id").alias("as_of_game_id"),
