@@ -29,6 +29,8 @@ WEAK = {
 # The part that completes each weak one.
 COMPLETED_BY = {"secret": "identity", "identity": "secret", "endpoint": "secret"}
 SCOPE = 200
+# Characters that redaction handles at once.
+BLOCK = 1 << 15
 
 
 def _hits(text: Column, kind: str, pattern: str, role: str, group: int, least: int) -> Column:
@@ -123,15 +125,25 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask
     keyed = _keyed(rows, "_id", "_text")
     found = _spans(keyed.select(*KEY, "_text"), "_text", SCOPE)
     text = F.col("_text")
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
 
-    def step(done: Column, span: Column) -> Column:
-        kept = text.substr((done["at"] + 1).cast("int"), F.greatest(span["start"] - done["at"], F.lit(0)).cast("int"))
-        more = F.when(span["start"] >= done["at"], F.concat(done["text"], kept, F.lit(mask))).otherwise(done["text"])
-        return F.struct(more.alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
+    def masked(block: Column, number: Column) -> Column:
+        first = number.cast("long") * BLOCK
+        own = F.filter("found", lambda s: (s["end"] > first) & (s["start"] < first + BLOCK))
 
-    clean = F.aggregate("found", start, step, lambda done: F.concat(
-        done["text"], text.substr((done["at"] + 1).cast("int"), F.length(text))))
+        # A span that began in an earlier block has its mask there.
+        def step(done: Column, span: Column) -> Column:
+            begins = span["start"] >= first + done["at"]
+            kept = block.substr((done["at"] + 1).cast("int"), (span["start"] - first - done["at"]).cast("int"))
+            return F.struct(F.when(begins, F.concat(done["text"], kept, F.lit(mask))).otherwise(done["text"]).alias("text"),
+                            F.greatest(done["at"], span["end"] - first).alias("at"))
+
+        start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
+        return F.aggregate(own, start, step, lambda done: F.concat(
+            done["text"], block.substr((done["at"] + 1).cast("int"), F.lit(BLOCK))))
+
+    # Block by block, so that a long text with many spans is not copied for each of them.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    clean = F.array_join(F.transform(blocks, masked), "")
     redacted = F.when(F.col("found").isNull(), text).otherwise(clean)
     return keyed.join(found, KEY, "left").select(F.col("_row").withField(text_col, redacted).alias("_row")).select("_row.*")
 
