@@ -45,12 +45,13 @@ def _hits(text: Column, kind: str, pattern: str, role: str, group: int, least: i
 
 def find_parts(texts: DataFrame, key: list[str], text_col: str) -> DataFrame:
     """Every part of a credential: ``key``, ``kind``, ``role``, ``start`` and ``end`` (in
-    code points, end exclusive)."""
+    code points, end exclusive). Rows with an equal key have to have equal texts and count once."""
     kinds = STRONG | WEAK
     text = F.col(text_col)
     suspect = reduce(Column.__or__, [text.rlike(pattern) for pattern, *_ in kinds.values()])
     found = (texts.where(suspect)
-             .select(*key, F.explode(F.array(*[_hits(text, k, *spec) for k, spec in kinds.items()])).alias("_k"))
+             .select(*key, F.array(*[_hits(text, k, *spec) for k, spec in kinds.items()]).alias("_all")).dropDuplicates(key)
+             .select(*key, F.explode("_all").alias("_k"))
              .select(*key, "_k.kind", "_k.role", "_k.least", F.posexplode("_k.parts").alias("_n", "_p")))
     before = Window.partitionBy(*key, "kind").orderBy("_n")
     end = F.sum(F.col("_p.gap") + F.col("_p.hit")).over(before)
@@ -88,7 +89,7 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _spans(keyed: DataFrame, text_col: str, scope: int) -> DataFrame:
     """The strong and linked spans (structs of start, rank, kind, end) of rows that have any."""
     shared_dir(keyed.sparkSession)
-    parts = find_parts(keyed, KEY, text_col).distinct().checkpoint()
+    parts = find_parts(keyed, KEY, text_col).checkpoint()
     strong = parts.where(F.col("kind").isin(*STRONG)).select(*KEY, "kind", "start", "end")
     rank = F.array_position(F.array(*map(F.lit, STRONG | WEAK)), F.col("kind"))
     spans = F.array_sort(F.collect_list(F.struct("start", rank.alias("rank"), "kind", "end")))
