@@ -22,7 +22,7 @@ STRONG = {
     "hex": (r"[0-9a-f]{24,}", "secret", 0, 24),
 }
 WEAK = {
-    "blob": (r"(?<![A-Za-z0-9+/=_-])(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", "secret", 0, 40),
+    "blob": (r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", "secret", 0, 40),
     "user": (r"""(?i:user(?:name)?|login|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]+)""", "identity", 1, 3),
     "endpoint": (r"""https?://[^\s"'<>]+""", "endpoint", 0, 10),
 }
