@@ -1,7 +1,8 @@
 """Approximate nearest neighbours with a forest of hash prefixes.
 
 Each tree gives every vector a long string of bits, one for the side of each of 63 random
-planes. Vectors close to each other share long prefixes, so in a tree's sorted strings the
+planes. Rows that share a prefix are cut by a plane through their own middle, learned from
+a sample, so that the strings also tell the vectors of a tight cluster apart. Vectors close to each other share long prefixes, so in a tree's sorted strings the
 neighbours of a query's place are the rows with the longest common prefix, and going
 outwards from there ascends to shorter ones. All trees ascend until they have met the same
 number of rows, then the exact distance decides.
@@ -13,6 +14,7 @@ the data, and no task sees more than its range.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BITS = 63
+# Vectors that the planes are learned from, and the fewest of them that are cut in two.
+SAMPLE, LEAF = 1 << 14, 16
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -33,23 +37,66 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(size == (usual["n"] if usual else 0))
 
 
-def _hash(vectors: DataFrame, trees: int, seed: int) -> DataFrame:
-    """Adds ``_strings``: for each tree, the bit string as a number that sorts like it."""
+def _matrix(lists: pa.Array, rows: int) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1).astype(np.float64)
+
+
+@dataclass
+class Forest:
+    """For each tree and bit, ``middle`` has where the plane cuts each group of rows with a
+    common prefix, and ``after`` the groups on its two sides; groups too small to be cut
+    further keep their number."""
+
+    planes: np.ndarray
+    middle: list[list[np.ndarray]]
+    after: list[list[np.ndarray]]
+
+    @classmethod
+    def learn(cls, sample: np.ndarray, trees: int, seed: int) -> Forest:
+        planes = np.random.default_rng(seed).standard_normal((sample.shape[1], trees * BITS))
+        forest = cls(planes, [], [])
+        for tree in range(trees):
+            places = sample @ planes[:, tree * BITS: (tree + 1) * BITS]
+            group, middle, after = np.zeros(len(sample), np.int64), [], []
+            for place in places.T:
+                size = np.bincount(group)
+                ordered = place[np.lexsort((place, group))]
+                first = np.cumsum(size) - size
+                middle.append((ordered[first + (size - 1) // 2] + ordered[first + size // 2]) / 2)
+                side = place > middle[-1][group]
+                # A side without sampled rows is no group.
+                full = np.bincount(group[side], minlength=len(size))
+                cut = (size >= 2 * LEAF) & (full > 0) & (full < size)
+                start = np.cumsum(1 + cut) - 1 - cut
+                after.append(np.stack([start, start + cut], axis=1))
+                group = after[-1][group, side.astype(np.int64)]
+            forest.middle.append(middle)
+            forest.after.append(after)
+        return forest
+
+    def strings(self, rows: np.ndarray) -> np.ndarray:
+        """For each row and tree, the bit string as a number that sorts like it."""
+        found = np.zeros((len(rows), len(self.middle)), np.int64)
+        for tree, (middle, after) in enumerate(zip(self.middle, self.after)):
+            group = np.zeros(len(rows), np.int64)
+            for place, cut, sides in zip((rows @ self.planes[:, tree * BITS: (tree + 1) * BITS]).T, middle, after):
+                side = (place > cut[group]).astype(np.int64)
+                found[:, tree] = found[:, tree] * 2 + side
+                group = sides[group, side]
+        return found
+
+
+def _hash(vectors: DataFrame, forest: Forest) -> DataFrame:
+    """Adds ``_strings``, the bit string of each tree."""
+    shared = vectors.sparkSession.sparkContext.broadcast(forest)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            lists = batch.column(batch.schema.get_field_index("_vector"))
-            rows = lists.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1).astype(np.float64)
-            if planes is None:
-                planes = np.random.default_rng(seed).standard_normal((rows.shape[1], trees * BITS))
-            sides = ((rows @ planes) > 0).reshape(-1, trees, BITS)
-            padded = np.concatenate([np.zeros((len(rows), trees, 1), bool), sides], axis=2)
-            strings = np.packbits(padded, axis=2).view(">i8").astype(np.int64).reshape(-1)
-            cuts = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * trees)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(cuts, pa.array(strings))],
+            strings = shared.value.strings(_matrix(batch.column(batch.schema.get_field_index("_vector")), batch.num_rows))
+            cuts = pa.array(np.arange(len(strings) + 1, dtype=np.int32) * strings.shape[1])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(cuts, pa.array(strings.reshape(-1)))],
                                              names=[*batch.schema.names, "_strings"])
 
     from pyspark.sql.types import ArrayType, LongType, StructField, StructType
@@ -119,15 +166,20 @@ def nearest(table: DataFrame, wanted, *, id_col: str = "vec_id", vector_col: str
              .groupBy("_vector").agg(F.array_sort(F.collect_list("_id")).alias("_ids")))
     asked = rows.where(wanted(F.col("_id"))).distinct()
     queries = asked.groupBy("_vector").agg(F.min("_id").alias("_query"))
+    count = rows.count()
     if reach is None:
-        reach = max(200, int(1.6 * rows.count() ** 0.65))
+        reach = max(200, int(1.6 * count ** 0.65))
+    # Drawn by a hash of the vector, so that repeated ones count once.
+    draw = F.pmod(F.xxhash64("_vector", F.lit(seed)), F.lit(1 << 30)) < int(min(1.0, SAMPLE / max(1, count)) * (1 << 30))
+    sample = rows.where(draw).select("_vector").distinct().toArrow()
+    forest = Forest.learn(_matrix(sample.column(0).combine_chunks(), len(sample)) if len(sample) else np.zeros((0, 0)), trees, seed)
     empty = F.array().cast("array<bigint>")
     both = index.select("_vector", "_ids", F.lit(-1).cast("long").alias("_query")).unionByName(
         queries.select("_vector", empty.alias("_ids"), F.lit(0).cast("long").alias("_query"), F.col("_query").alias("_own")),
         allowMissingColumns=True)
     both = both.select("_vector", "_ids", F.coalesce("_own", "_query").alias("_query"),
                        F.coalesce(F.try_element_at("_ids", F.lit(1)), F.lit(0)).alias("_least"))
-    places = (_hash(both, trees, seed).select("_vector", "_ids", "_query", "_least", F.posexplode("_strings").alias("_tree", "_string"))
+    places = (_hash(both, forest).select("_vector", "_ids", "_query", "_least", F.posexplode("_strings").alias("_tree", "_string"))
               .repartitionByRange("_tree", "_string").sortWithinPartitions("_tree", "_string", "_least"))
     near = (places.mapInArrow(_search(reach, k + 1), "_query long, _ids array<long>, score double")
             .select("_query", F.explode("_ids").alias("_near"), "score").groupBy("_query", "_near").agg(F.min("score").alias("score")))
