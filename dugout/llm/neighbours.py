@@ -7,8 +7,9 @@ neighbours of a query's place are the rows with the longest common prefix, and g
 outwards from there ascends to shorter ones. All trees ascend until they have met the same
 number of rows, then the exact distance decides.
 
-Sorting by (tree, string) is a range partitioning, so the index is spread evenly whatever
-the data, and no task sees more than its range.
+Each tree's sorted strings are cut into blocks of similar size, several times as long as a
+query looks to either side. A query is also sent to the two blocks beside its own, so it
+misses nothing beyond an edge, and the result does not depend on the number of partitions.
 """
 
 from __future__ import annotations
@@ -86,33 +87,38 @@ class Forest:
         return found
 
 
-def _hash(vectors: DataFrame, forest: Forest) -> DataFrame:
-    """Adds ``_strings``, the bit string of each tree."""
-    shared = vectors.sparkSession.sparkContext.broadcast(forest)
+def _hash(vectors: DataFrame, forest: Forest, edges: list[np.ndarray]) -> DataFrame:
+    """Adds ``_places``: for each tree, the bit string and the number of its block, which
+    ``edges`` (the first string of every block but the first) decide."""
+    shared = vectors.sparkSession.sparkContext.broadcast((forest, edges))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            strings = shared.value.strings(_matrix(batch.column(batch.schema.get_field_index("_vector")), batch.num_rows))
+            forest, edges = shared.value
+            strings = forest.strings(_matrix(batch.column(batch.schema.get_field_index("_vector")), batch.num_rows))
+            blocks = np.stack([np.searchsorted(e, own, "right") for e, own in zip(edges, strings.T)], axis=1)
             cuts = pa.array(np.arange(len(strings) + 1, dtype=np.int32) * strings.shape[1])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(cuts, pa.array(strings.reshape(-1)))],
-                                             names=[*batch.schema.names, "_strings"])
+            places = pa.StructArray.from_arrays([pa.array(strings.reshape(-1)), pa.array(blocks.reshape(-1))], names=["string", "block"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(cuts, places)],
+                                             names=[*batch.schema.names, "_places"])
 
     from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-    return vectors.mapInArrow(run, StructType([*vectors.schema.fields, StructField("_strings", ArrayType(LongType()))]))
+    place = StructType([StructField("string", LongType()), StructField("block", LongType())])
+    return vectors.mapInArrow(run, StructType([*vectors.schema.fields, StructField("_places", ArrayType(place))]))
 
 
 def _search(reach: int, k: int):
-    """Over rows sorted by tree and string: for each query, the ``k`` nearest of the
+    """Over rows sorted by block and string: for each query, the ``k`` nearest of the
     ``reach`` rows on either side."""
 
     def block(rows: dict[str, np.ndarray], ids: pa.Array, first: int, stop: int) -> Iterator[tuple]:
-        tree, query, vector = rows["tree"], rows["query"], rows["vector"]
+        own, query, vector = rows["block"], rows["query"], rows["vector"]
         for at in np.flatnonzero(query[first:stop] >= 0) + first:
             low, high = max(0, at - reach), at + reach + 1
-            near = np.flatnonzero((tree[low:high] == tree[at]) & (query[low:high] < 0)) + low
+            near = np.flatnonzero((own[low:high] == own[at]) & (query[low:high] < 0)) + low
             if len(near):
                 distance = np.sqrt(((vector[near] - vector[at]) ** 2).sum(1))
                 order = np.lexsort((rows["least"][near], distance))[:k]
@@ -126,7 +132,7 @@ def _search(reach: int, k: int):
         def found(last: bool) -> Iterator[pa.RecordBatch]:
             nonlocal held, done, size
             table = pa.Table.from_batches(held).combine_chunks()
-            rows = {c: table.column(f"_{c}").to_numpy() for c in ("tree", "query", "least")}
+            rows = {c: table.column(f"_{c}").to_numpy() for c in ("block", "query", "least")}
             rows["vector"] = table.column("_vector").combine_chunks().flatten().to_numpy().reshape(len(table), -1).astype(np.float64)
             stop = len(table) if last else len(table) - reach
             near = list(block(rows, table.column("_ids").combine_chunks(), done, stop))
@@ -171,16 +177,23 @@ def nearest(table: DataFrame, wanted, *, id_col: str = "vec_id", vector_col: str
         reach = max(200, int(1.6 * count ** 0.65))
     # Drawn by a hash of the vector, so that repeated ones count once.
     draw = F.pmod(F.xxhash64("_vector", F.lit(seed)), F.lit(1 << 30)) < int(min(1.0, SAMPLE / max(1, count)) * (1 << 30))
-    sample = rows.where(draw).select("_vector").distinct().toArrow()
-    forest = Forest.learn(_matrix(sample.column(0).combine_chunks(), len(sample)) if len(sample) else np.zeros((0, 0)), trees, seed)
+    drawn = rows.where(draw).select("_vector").distinct().toArrow()
+    sample = _matrix(drawn.column(0).combine_chunks(), len(drawn)) if len(drawn) else np.zeros((0, 0))
+    forest = Forest.learn(sample, trees, seed)
+    step = max(4 * LEAF, int(4 * reach * min(1.0, SAMPLE / max(1, count))))
+    edges = [np.sort(own)[step: max(step, len(own) - step // 2): step] for own in forest.strings(sample).T]
     empty = F.array().cast("array<bigint>")
     both = index.select("_vector", "_ids", F.lit(-1).cast("long").alias("_query")).unionByName(
         queries.select("_vector", empty.alias("_ids"), F.lit(0).cast("long").alias("_query"), F.col("_query").alias("_own")),
         allowMissingColumns=True)
     both = both.select("_vector", "_ids", F.coalesce("_own", "_query").alias("_query"),
                        F.coalesce(F.try_element_at("_ids", F.lit(1)), F.lit(0)).alias("_least"))
-    places = (_hash(both, forest).select("_vector", "_ids", "_query", "_least", F.posexplode("_strings").alias("_tree", "_string"))
-              .repartitionByRange("_tree", "_string").sortWithinPartitions("_tree", "_string", "_least"))
+    block = F.col("_place.block")
+    visited = F.when(F.col("_query") >= 0, F.array(block - 1, block, block + 1)).otherwise(F.array(block))
+    places = (_hash(both, forest, edges).select("_vector", "_ids", "_query", "_least", F.posexplode("_places").alias("_tree", "_place"))
+              .select("_vector", "_ids", "_query", "_least", "_tree", F.col("_place.string").alias("_string"), F.explode(visited).alias("_block"))
+              .withColumn("_block", F.col("_tree").cast("long") * (1 << 32) + F.col("_block"))
+              .repartition("_block").sortWithinPartitions("_block", "_string", "_least"))
     near = (places.mapInArrow(_search(reach, k + 1), "_query long, _ids array<long>, score double")
             .select("_query", F.explode("_ids").alias("_near"), "score").groupBy("_query", "_near").agg(F.min("score").alias("score")))
     best = Window.partitionBy("_query").orderBy("score", "_near")
