@@ -4,7 +4,8 @@ A document is the set of its word shingles. The signature splits the hash space
 buckets and keeps of each bucket's smallest hash only the number of leading zeros and the
 four bits that follow: one byte a bucket. Documents that agree in all bytes of a band are
 candidates; the share of equal bytes, less what equal bytes happen by chance, estimates
-their similarity. Loose groups of likely candidates are then compared on full sets.
+their similarity. In each band's bucket one document is compared with all others; those
+that do not resemble it closely go on among themselves, until none is left. Loose groups of likely candidates are then compared on full sets.
 
 No step lists all pairs of a group. Equal sets become one before anything else. A loose
 group is compared in blocks of bounded size that share a few pivots, which joins most of a
@@ -27,6 +28,8 @@ from dugout.session import fresh_path
 BANDS, ROWS = 32, 6
 BUCKETS = BANDS * ROWS
 LOOSE = 0.5
+# By how much an estimate may be off, with a wide margin.
+MARGIN = 0.1
 BLOCK_DOCS, BLOCK_SHINGLES, PIVOTS = 1024, 1 << 20, 16
 SALTS = 64
 _BUCKET_SALT = mix(np.arange(1, BUCKETS + 1, dtype=np.uint64))
@@ -111,11 +114,87 @@ def _sign(words: int):
     return run
 
 
-def _likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _estimate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
             a, b = (batch.column(k).flatten().to_numpy().reshape(-1, BANDS) for k in (2, 3))
-            yield batch.select([0, 1]).filter(pa.array(similarity(a, b) >= LOOSE))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(similarity(a, b))], names=["a", "b", "score"])
+
+
+def _among_themselves(sure: float):
+    """Over rows sorted by bucket and part: the likely links within each part. Its first
+    node is compared with the others, those less similar than ``sure`` go on without it, and
+    so forth. Every such first node is also given as a link with itself. Nodes that links connect
+    are given with the first of them only, so the links do not outgrow the nodes."""
+
+    def links_of(table: pa.Table) -> pa.RecordBatch:
+        key, part, node = (table.column(c).to_numpy() for c in ("key", "part", "node"))
+        bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        left, heads, found = np.arange(len(node)), [], []
+        while len(left):
+            new = np.ones(len(left), bool)
+            new[1:] = (np.diff(key[left]) != 0) | (np.diff(part[left]) != 0)
+            head = left[new][np.cumsum(new) - 1]
+            heads.append(left[new])
+            left, head = left[~new], head[~new]
+            score = similarity(bands[left], bands[head]) if len(left) else np.zeros(0)
+            found.append((left[score >= LOOSE], head[score >= LOOSE]))
+            left = left[score < sure]
+        a, b = (np.concatenate(x) for x in zip(*found))
+        root, before = np.arange(len(node)), None
+        while before is None or (root != before).any():
+            before = root.copy()
+            least = np.minimum(root[a], root[b])
+            np.minimum.at(root, a, least)
+            np.minimum.at(root, b, least)
+            root = root[root]
+        linked, alone = np.flatnonzero(root != np.arange(len(node))), np.concatenate(heads)
+        a, b = np.concatenate([linked, alone]), np.concatenate([root[linked], alone])
+        return pa.RecordBatch.from_arrays([pa.array(key[a]), pa.array(node[a]), pa.array(node[b])], names=["key", "a", "b"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if batch.num_rows:
+                table = pa.Table.from_batches([batch])
+                held = table if held is None else pa.concat_tables([held, table])
+                key, part = held.column("key").to_numpy(), held.column("part").to_numpy()
+                # The last part may go on in the next batch.
+                whole = int(np.append(-1, np.flatnonzero((key != key[-1]) | (part != part[-1])))[-1]) + 1
+                if whole:
+                    yield links_of(held.slice(0, whole))
+                    held = held.slice(whole)
+        if held is not None:
+            yield links_of(held)
+
+    return run
+
+
+def _bucket_links(rows: DataFrame, bands: DataFrame, sure: float) -> DataFrame:
+    """The likely links (``a``, ``b``) among the nodes of each bucket; ``rows`` has the columns
+    ``key`` and ``node``. Large buckets are searched in parts first; then the nodes that none
+    resembled closely meet those of all other parts."""
+    made = "key long, a long, b long"
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("parts"), F.count("*").alias("size")).where("size > 1")
+        return rows.join(sizes.drop("size"), "key").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+
+    def searched(rows: DataFrame) -> DataFrame:
+        full = rows.select("key", "part", "node").join(bands, "node").select("key", "part", "node", "bands")
+        return full.repartition("key", "part").sortWithinPartitions("key", "part", "node").mapInArrow(_among_themselves(sure), made)
+
+    spark = rows.sparkSession
+    first = dealt(rows)
+    path = fresh_path(spark, "bucket_links")
+    searched(first).write.parquet(path)
+    found = spark.read.parquet(path)
+    large = first.where("parts > 1").select("key").distinct()
+    heads = dealt(found.where("a = b").join(large, "key", "left_semi").select("key", F.col("a").alias("node")))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    pairs = heads.withColumn("other", other).withColumn(
+        "part", F.least("part", "other") * F.col("parts") + F.greatest("part", "other"))
+    return found.unionByName(searched(pairs)).where("a != b").select("a", "b")
 
 
 def _sets(words: int):
@@ -227,9 +306,20 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     bands = signed.join(nodes.select("node"), F.col("_id") == F.col("node")).select("node", "bands").dropDuplicates(["node"])
     keys = bands.select("node", F.explode("bands").alias("key"))
     heads = keys.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("size")).where("size > 1")
-    pairs = keys.join(heads, "key").where("node != head").select("node", "head").distinct()
-    likely = (pairs.join(bands, "node").join(bands.select(F.col("node").alias("head"), F.col("bands").alias("others")), "head")
-              .select(F.col("node").alias("a"), F.col("head").alias("b"), "bands", "others").mapInArrow(_likely, "a long, b long"))
+    path = fresh_path(spark, "buckets")
+    keys.join(heads, "key").where("node != head").select("key", "node", "head").write.parquet(path)
+    met = spark.read.parquet(path)
+    pairs = met.select("node", "head").distinct()
+    path = fresh_path(spark, "estimates")
+    (pairs.join(bands, "node").join(bands.select(F.col("node").alias("head"), F.col("bands").alias("others")), "head")
+     .select(F.col("node").alias("a"), F.col("head").alias("b"), "bands", "others").mapInArrow(_estimate, "a long, b long, score double")
+     .write.parquet(path))
+    scored = spark.read.parquet(path)
+    # What is linked with a node this similar to the head is itself likely to be linked with the head.
+    sure = LOOSE + 1 - percent / 100 + MARGIN
+    unsure = scored.where(F.col("score") < sure).select(F.col("a").alias("node"), F.col("b").alias("head"))
+    rest = met.join(unsure, ["node", "head"]).select("key", "node")
+    likely = scored.where(F.col("score") >= LOOSE).select("a", "b").unionByName(_bucket_links(rest, bands, sure))
     loose = components(likely).withColumnRenamed("component", "loose")
 
     path = fresh_path(spark, "shingles")
