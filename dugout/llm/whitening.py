@@ -66,13 +66,16 @@ def _orthonormal(new: np.ndarray, *others: np.ndarray) -> np.ndarray:
     return new
 
 
-def leading_components(product: Callable[[np.ndarray], np.ndarray], dimensions: int, wanted: int, *, steps: int = 6,
+def leading_components(product: Callable[[np.ndarray], np.ndarray], dimensions: int, wanted: int, *, steps: int = 3,
                        rounds: int = 200, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """The ``wanted`` largest eigenvalues of a symmetric matrix without negative ones, in
     falling order, and their unit eigenvectors as columns. ``product`` multiplies the matrix
-    with the columns of an array. A search that is not exact after ``rounds`` is an error."""
+    with the columns of an array. A search that is not exact after ``rounds`` is an error.
+
+    ``wanted`` more directions than are missing get corrected as well, in the same products:
+    the wider basis saves more passes than longer inner runs would."""
     draw = np.random.default_rng(seed)
-    widest = max(6 * wanted, 20)
+    widest = 12 * wanted
     locked, values = np.zeros((dimensions, 0)), np.zeros(0)
     basis = np.linalg.qr(draw.standard_normal((dimensions, min(dimensions, 2 * wanted))))[0]
     image = product(basis)
@@ -82,26 +85,27 @@ def leading_components(product: Callable[[np.ndarray], np.ndarray], dimensions:
         basis, image, found = basis @ turn[:, ::-1], image @ turn[:, ::-1], found[::-1]
         largest = max(largest, found[0])
         missing = wanted - len(values)
-        off = image[:, :missing] - basis[:, :missing] * found[:missing]
+        tried = min(basis.shape[1], missing + wanted)
+        off = image[:, :tried] - basis[:, :tried] * found[:tried]
         off -= locked @ (locked.T @ off)
-        exact = np.linalg.norm(off, axis=0) <= 8 * np.sqrt(dimensions) * EPS * largest
+        exact = np.linalg.norm(off[:, :missing], axis=0) <= 8 * np.sqrt(dimensions) * EPS * largest
         # Only a leading group is locked, so that no larger value is found after a smaller one.
         done = int(np.argmin(np.append(exact, False)))
         if done:
             locked, values = np.hstack([locked, basis[:, :done]]), np.append(values, found[:done])
             basis, image, off, found = basis[:, done:], image[:, done:], off[:, done:], found[done:]
-            missing -= done
+            missing, tried = missing - done, tried - done
         if not missing:
             order = np.argsort(-values, kind="stable")
             return np.maximum(values[order], 0), locked[:, order]
-        if basis.shape[1] > widest - missing:
-            basis, image = basis[:, : 2 * missing], image[:, : 2 * missing]
-        near = np.hstack([locked, basis[:, :missing]])
+        if basis.shape[1] > widest - tried:
+            basis, image = basis[:, : 2 * tried], image[:, : 2 * tried]
+        near = np.hstack([locked, basis[:, :tried]])
 
         def aside(x: np.ndarray) -> np.ndarray:
             return x - near @ (near.T @ x)
 
-        shift = found[:missing]
+        shift = found[:tried]
         more = minres(lambda x: aside(product(x) - shift * x), -aside(off), steps)
         new = _orthonormal(more, locked, basis)
         if not new.shape[1]:
@@ -159,7 +163,8 @@ def _blocks(rows: DataFrame, vector_col: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], names=["block"])
 
     path = fresh_path(rows.sparkSession, "vector_blocks")
-    rows.select(vector_col).mapInArrow(run, "block binary").write.parquet(path)
+    # Many small files would make every pass a crowd of tiny tasks.
+    rows.select(vector_col).hint("rebalance").mapInArrow(run, "block binary").write.parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
