@@ -19,11 +19,14 @@ def _col(c) -> Column:
 def to_number(c) -> Column:
     """Read a value held as text (or as a number) as a double.
 
-    Surrounding spaces are ignored; text that is no finite number, such as
-    ``'.---'``, ``'-.--'``, ``'NaN'`` or ``'Infinity'``, gives NULL.
+    Surrounding spaces are ignored; text that is no finite decimal number, such as
+    ``'.---'``, ``'-.--'``, ``'NaN'``, ``'5d'`` or ``'0x1p3'``, gives NULL.
     """
-    x = F.trim(_col(c).cast("string")).try_cast("double")
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    text = F.trim(_col(c).cast("string"))
+    x = text.try_cast("double")
+    # The cast also reads type suffixes, hexadecimal digits and names of special values.
+    decimal = F.translate(text, "0123456789.+-eE \t\r\n", "") == ""
+    return F.when(decimal & (F.abs(x) != F.lit(float("inf"))), x)
 
 
 def to_whole(c) -> Column:

@@ -165,9 +165,12 @@ def attack_features(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS, si
     return _attack_row(f, "src").na.drop("any")
 
 
-def attack_features_strict(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS) -> DataFrame:
-    """Leak-free batting features: the team's ``n`` games strictly before the game's date."""
-    f = attack_candidates(log, n, split_rows).where(
+def attack_features_strict(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS, since=None) -> DataFrame:
+    """Leak-free batting features: the team's ``n`` games strictly before the game's date.
+    With ``since``, only of games from that date on."""
+    if since is not None:
+        log = recent_slice(log, since, ["team"], n)
+    f = _since(attack_candidates(log, n, split_rows), since).where(
         F.col("prior.ok") & F.col("runs").isNotNull() & F.col("spID").isNotNull()
     )
     return _attack_row(f, "prior")
@@ -325,11 +328,14 @@ def defend_features(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS, si
     return _defend_row(defend_sources(log, n, split_rows, since), "chosen", "src_spID").na.drop("any")
 
 
-def defend_features_strict(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS) -> DataFrame:
+def defend_features_strict(log: DataFrame, n: int = N, split_rows: int = SPLIT_ROWS, since=None) -> DataFrame:
     """Leak-free pitching features: the game's own starter's ``n`` starts before its date,
-    else the team's ``n`` games before its date."""
-    team = form(log, ["team"], schemas.DEFEND_STATS, n, split_rows)
-    starter = form(log.where(F.col("spID").isNotNull()), ["team", "spID"], schemas.DEFEND_STATS, n, split_rows)
+    else the team's ``n`` games before its date. With ``since``, only of games from that date on."""
+    starts = log.where(F.col("spID").isNotNull())
+    if since is not None:
+        log, starts = recent_slice(log, since, ["team"], n), recent_slice(starts, since, ["team", "spID"], n)
+    team = _since(form(log, ["team"], schemas.DEFEND_STATS, n, split_rows), since)
+    starter = form(starts, ["team", "spID"], schemas.DEFEND_STATS, n, split_rows)
     own = starter.where(F.col("runs_p").isNotNull()).select("team", "game_id", F.col("prior").alias("sp_prior"))
     joined = team.where(F.col("spID").isNotNull() & F.col("runs_p").isNotNull()).join(own, ["team", "game_id"])
     chosen = F.when(F.col("sp_prior.ok"), F.col("sp_prior")).when(F.col("prior.ok"), F.col("prior"))
@@ -438,10 +444,11 @@ def defend_feature_refresh(spark, data_dir: str) -> DataFrame:
 def attack_feature_refresh_since(spark, data_dir: str, since="2023-01-01", store_path: str | None = None) -> DataFrame:
     """The attack refresh in two runs: games before ``since``, then an incremental run from
     ``since`` on. The store ends as one full refresh leaves it; ``origin`` says whether a row
-    was 'stored' already or came with the run 'before' or 'since'. A rerun adds nothing."""
+    was 'stored' already or came with the run 'before' or 'since'. A rerun adds nothing. A
+    store that differs from what a full refresh would leave is an error."""
     from dugout.functions import date_param
     from dugout.session import fresh_path
-    from dugout.sources.store import insert_if_absent, path_exists, seed_store
+    from dugout.sources.store import absent_rows, insert_if_absent, path_exists, seed_store
     from dugout.sources.tables import read_table
 
     store_path = store_path or fresh_path(spark, "attack_store")
@@ -453,4 +460,9 @@ def attack_feature_refresh_since(spark, data_dir: str, since="2023-01-01", store
     for origin, rows in (("before", earlier), ("since", attack_features(log, since=since))):
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ATTACK_STORE.fields], F.lit(origin).alias("origin"))
         store = insert_if_absent(spark, rows, store_path, ["team", "game_id"])
+    columns = [F.col(f.name).cast(f.dataType) for f in schemas.ATTACK_STORE.fields]
+    found, kept = store.select(*columns), store.where("origin = 'stored'").select(*columns)
+    wanted = kept.unionByName(absent_rows(attack_features(log).select(*columns), kept, ["team", "game_id"]).select(*columns))
+    if not found.exceptAll(wanted).unionByName(wanted.exceptAll(found)).isEmpty():
+        raise ArithmeticError(f"the incremental refresh of {store_path} differs from a full one")
     return store

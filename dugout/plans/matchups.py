@@ -11,6 +11,7 @@ shuffles a season-long one.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 import numpy as np
@@ -24,7 +25,7 @@ from dugout.operators.scaling import minmax_scale_by, scale_with
 from dugout.sources.boxscore import game_codes
 from dugout.sources.models import fetch_weights, latest_model
 from dugout.sources.store import absent_rows, insert_if_absent
-from dugout.sources.tables import final_regular_games, latest_schedule, read_table
+from dugout.sources.tables import final_regular_games, game_log, latest_schedule, read_table
 
 SIDES = ("home", "away")
 SUFFIX = {"home": "_x", "away": "_y"}
@@ -253,13 +254,30 @@ def _tables(spark, data_dir, *names):
     return [read_table(spark, data_dir, n) for n in names]
 
 
-def refreshed_features(spark, data_dir: str, games: DataFrame, since) -> tuple[DataFrame, DataFrame]:
+def slate_log(spark, data_dir: str, games: DataFrame) -> DataFrame:
+    """The game log of the teams that play in ``games``, written to the shared folder."""
+    from dugout.session import fresh_path
+
+    rows = read_table(spark, data_dir, "box_score")
+    path = fresh_path(spark, "slate_log")
+    game_log(rows.join(sides(games).select("team").distinct(), "team", "left_semi")).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def first_logged(log: DataFrame, games: DataFrame) -> dt.date:
+    """The earliest day on which the log has one of ``games``, which may differ from the day in
+    the schedule; the last day of all if it has none."""
+    return log.join(games, "game_id", "left_semi").agg(F.min("game_date")).first()[0] or dt.date.max
+
+
+def refreshed_features(spark, data_dir: str, games: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The attack and defend rows of ``games`` as a daily refresh leaves them: stored rows,
-    plus those the stores lack, computed from ``since`` on. No store is written."""
-    from dugout.plans.features import _log, attack_features, defend_features
+    plus those the stores lack. No store is written."""
+    from dugout.plans.features import attack_features, defend_features
 
-    log = _log(spark, data_dir)
+    log = slate_log(spark, data_dir, games)
     wanted = games.select("game_id").distinct()
+    since = first_logged(log, games)
     out = []
     for table, make in (("attack_store", attack_features), ("defend_store", defend_features)):
         stored = read_table(spark, data_dir, table).join(wanted, "game_id", "left_semi")
@@ -273,22 +291,23 @@ def predict_games_range(spark, data_dir: str, start, end, strict: bool = False)
     """Backtest ``[start, end]``. The slate's features (as the daily refresh leaves them, or
     the leak-free recompute) are written to the shared folder first, so each is computed
     once and the scoring plan starts from plain scans."""
-    from dugout.plans.features import _log, attack_features_strict, defend_features_strict
+    from dugout.plans.features import attack_features_strict, defend_features_strict
     from dugout.session import fresh_path
 
     schedule, raw, models = _tables(spark, data_dir, "schedule", "boxscore_raw", "models")
     versions = newest_versions(models)
     games = slate(schedule, raw, start, end).checkpoint()
     if strict:
-        log = _log(spark, data_dir)
-        stores = []
-        for name, rows in (("attack_strict", attack_features_strict(log)), ("defend_strict", defend_features_strict(log))):
+        log = slate_log(spark, data_dir, games)
+        since, stores = first_logged(log, games), []
+        for name, make in (("attack_strict", attack_features_strict), ("defend_strict", defend_features_strict)):
+            rows = make(log, since=since)
             path = fresh_path(spark, name)
             rows.write.parquet(path)
             stores.append(spark.read.schema(rows.schema).parquet(path))
         attack, defend = stores
     else:
-        attack, defend = refreshed_features(spark, data_dir, games, start)
+        attack, defend = refreshed_features(spark, data_dir, games)
     return predict(games, attack, defend, versions, saved_ranges=strict)
 
 

@@ -69,6 +69,7 @@ PLAYER = T.StructType([
 ])
 
 SIDES = ("home", "away")
+FRAME = ("document", "end of the document")
 
 
 def spread(raw: DataFrame) -> DataFrame:
@@ -82,19 +83,22 @@ def spread(raw: DataFrame) -> DataFrame:
 
 
 def parsed(raw: DataFrame, fields: T.StructType = PAYLOAD) -> DataFrame:
-    """Add ``doc`` (the parsed ``fields``) and ``is_object`` (payload is a whole JSON object).
+    """Add ``doc`` (the parsed ``fields``) and ``is_object`` (payload is one whole JSON
+    object and nothing else). Each document is parsed once.
 
-    ``json_object_keys`` is NULL for anything but a complete JSON object, which also
-    rejects truncated documents whose prefix would parse partially. Each document is
-    parsed once.
+    Spark's JSON functions stop where the first value ends. So the payload is checked as a
+    member of an object that goes on after it: truncated text, a second document or any
+    other text behind the first would break that object.
     """
     if not raw.isStreaming:
         raw = spread(raw)
+    begins = F.col("payload").rlike(r"^\s*\{")
+    framed = F.when(begins, F.concat(F.lit(f'{{"{FRAME[0]}":'), "payload", F.lit(f',"{FRAME[1]}":0}}')))
     # Produced by a generator so that filters on ``doc`` stay above it: pushed below a
     # plain projection, each filter would parse the document again.
     parse = F.struct(
         F.from_json("payload", fields).alias("doc"),
-        F.coalesce(F.json_object_keys("payload").isNotNull(), F.lit(False)).alias("is_object"),
+        F.coalesce(F.json_object_keys(framed) == F.array(*map(F.lit, FRAME)), F.lit(False)).alias("is_object"),
     )
     return raw.select("*", F.inline(F.array(parse)))
 
@@ -107,9 +111,10 @@ def has_box(doc: str = "doc") -> Column:
     return F.col("is_object") & F.col(f"{doc}.home.teamStats").isNotNull() & F.col(f"{doc}.away.teamStats").isNotNull()
 
 
-def distinct_fetches(raw: DataFrame) -> DataFrame:
-    """One row per (game_id, fetched_at): rows sharing both are copies."""
-    return raw.dropDuplicates(["game_id", "fetched_at"])
+def distinct_fetches(rows: DataFrame, *more: str) -> DataFrame:
+    """One row per (game_id, fetched_at): rows sharing both are copies. Applied to what was
+    read from the documents, so that whole documents are not shuffled."""
+    return rows.dropDuplicates(["game_id", "fetched_at", *more])
 
 
 # ---------------------------------------------------------------------------
@@ -136,8 +141,19 @@ def rejection_reason() -> Column:
 def payload_quarantine(raw: DataFrame) -> DataFrame:
     """Rejected documents with the first rule they fail: empty, not_json, no_team_info,
     bad_code, id_mismatch or no_box."""
-    checked = parsed(distinct_fetches(raw)).withColumn("reason", rejection_reason())
-    return checked.where(F.col("reason").isNotNull()).select("game_id", "fetched_at", "reason")
+    return rejected(checked(raw))
+
+
+def checked(raw: DataFrame) -> DataFrame:
+    """``game_id``, ``fetched_at``, the ``reason`` for which a fetch is rejected (or NULL) and,
+    if it has the box score of both sides, the parsed ``doc``."""
+    return parsed(raw.select("game_id", "fetched_at", "payload")).select(
+        "game_id", "fetched_at", rejection_reason().alias("reason"), F.when(has_box(), F.col("doc")).alias("doc"))
+
+
+def rejected(docs: DataFrame) -> DataFrame:
+    """The rejected fetches among :func:`checked` ones."""
+    return distinct_fetches(docs.where(F.col("reason").isNotNull()).select("game_id", "fetched_at", "reason"))
 
 
 # ---------------------------------------------------------------------------
@@ -146,30 +162,30 @@ def payload_quarantine(raw: DataFrame) -> DataFrame:
 
 def extract_teams(raw: DataFrame) -> DataFrame:
     """Both team codes (as stored) and ids from each document's team info."""
-    p = parsed(distinct_fetches(raw)).where(has_team_info())
-    return p.select(
+    p = parsed(raw).where(has_team_info())
+    return distinct_fetches(p.select(
         "game_id", "fetched_at",
         F.col("doc.teamInfo.home.abbreviation").alias("home_code"),
         F.col("doc.teamInfo.away.abbreviation").alias("away_code"),
         to_whole(F.col("doc.teamInfo.home.id")).alias("home_team_id"),
         to_whole(F.col("doc.teamInfo.away.id")).alias("away_team_id"),
-    )
+    ))
 
 
 def parse_game_date(raw: DataFrame) -> DataFrame:
     """Game dates held as text: ``gameDate`` as yyyy-MM-dd and the first ten characters
     of the ``gameId`` slug as yyyy/MM/dd."""
-    p = parsed(distinct_fetches(raw)).where(F.col("is_object"))
-    return p.select(
+    p = parsed(raw).where(F.col("is_object"))
+    return distinct_fetches(p.select(
         "game_id", "fetched_at",
         parse_date(F.col("doc.gameDate"), "yyyy-MM-dd").alias("game_date"),
         parse_date(F.substring(F.col("doc.gameId"), 1, 10), "yyyy/MM/dd").alias("slug_date"),
-    )
+    ))
 
 
 def coerce_numeric(raw: DataFrame) -> DataFrame:
     """Rate statistics held as text, per side, read as numbers."""
-    p = parsed(distinct_fetches(raw)).where(F.col("is_object"))
+    p = parsed(raw).where(F.col("is_object"))
     rows = []
     for side in SIDES:
         stats = f"doc.{side}.teamStats"
@@ -181,7 +197,7 @@ def coerce_numeric(raw: DataFrame) -> DataFrame:
             to_number(F.col(f"{stats}.pitching.inningsPitched")).alias("innings"),
         )
         rows.append(F.when(F.col(stats).isNotNull(), row))
-    return p.select("game_id", "fetched_at", F.inline(F.filter(F.array(*rows), lambda r: r.isNotNull())))
+    return distinct_fetches(p.select("game_id", "fetched_at", F.inline(F.filter(F.array(*rows), lambda r: r.isNotNull()))), "side")
 
 
 def fetch_first_last(raw: DataFrame) -> DataFrame:
@@ -220,8 +236,8 @@ def landable(raw: DataFrame) -> DataFrame:
 
 def unlandable(raw: DataFrame) -> DataFrame:
     """The fetches that :func:`landable` leaves out, with the reason."""
-    p = parsed(distinct_fetches(raw)).where(~has_team_info())
-    return p.select("game_id", "fetched_at", rejection_reason().alias("reason"))
+    p = parsed(raw).where(~has_team_info())
+    return distinct_fetches(p.select("game_id", "fetched_at", rejection_reason().alias("reason")))
 
 
 def games_in_range(schedule: DataFrame, start: Column, end: Column) -> DataFrame:
@@ -243,8 +259,12 @@ def code(side: str) -> Column:
 
 def flatten(raw: DataFrame) -> DataFrame:
     """The flat team-game log from the latest complete document of each game."""
-    p = parsed(raw.select("game_id", "fetched_at", "payload")).where(has_box())
-    latest = latest_per_key(p, ["game_id"], ["fetched_at"])
+    return flat_rows(checked(raw))
+
+
+def flat_rows(docs: DataFrame) -> DataFrame:
+    """:func:`flatten` for documents that are :func:`checked` already."""
+    latest = latest_per_key(docs.where(F.col("doc").isNotNull()), ["game_id"], ["fetched_at"])
     rows = []
     for side in SIDES:
         stats = f"doc.{side}.teamStats"
@@ -269,10 +289,9 @@ def same_code() -> Column:
     return code("home").eqNullSafe(code("away"))
 
 
-def one_code_games(raw: DataFrame) -> DataFrame:
-    """The documents that :func:`flatten` leaves out because of :func:`same_code`."""
-    p = parsed(raw.select("game_id", "fetched_at", "payload")).where(has_box())
-    latest = latest_per_key(p, ["game_id"], ["fetched_at"]).where(same_code())
+def one_code_games(docs: DataFrame) -> DataFrame:
+    """The :func:`checked` documents that :func:`flat_rows` leaves out because of :func:`same_code`."""
+    latest = latest_per_key(docs.where(F.col("doc").isNotNull()), ["game_id"], ["fetched_at"]).where(same_code())
     return latest.select("game_id", "fetched_at", F.lit("same_code").alias("reason"))
 
 

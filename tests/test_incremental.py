@@ -11,7 +11,7 @@ from dugout.sources.tables import game_log, read_table
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_since_matches_full_recompute(spark, request, folder, since):
     log = game_log(read_table(spark, request.getfixturevalue(folder), "box_score"))
-    for job in (features.attack_features, features.defend_features):
+    for job in (features.attack_features, features.defend_features, features.attack_features_strict, features.defend_features_strict):
         full = job(log).where(F.col("game_date") >= F.lit(since).cast("date"))
         part = job(log, since=since)
         a = full.toPandas().sort_values(["team", "game_id"]).reset_index(drop=True)

@@ -3,9 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from dugout.learn import network
-from dugout.plans import matchups
+from dugout.plans import matchups, training
+from dugout.plans.features import refresh_store
 from dugout.sources.tables import read_table
 from tests.oracle import duck, query_sql
 
@@ -77,7 +79,7 @@ def test_backtest_matches_brute_force(spark, sf001):
 def test_missing_away_side_gives_no_prediction(spark, sf001):
     schedule, raw = read_table(spark, sf001, "schedule"), read_table(spark, sf001, "boxscore_raw")
     games = matchups.slate(schedule, raw, *SPAN)
-    attack, defend = matchups.refreshed_features(spark, sf001, games, SPAN[0])
+    attack, defend = matchups.refreshed_features(spark, sf001, games)
     some = games.join(attack.selectExpr("team AS home", "game_id"), ["home", "game_id"], "left_semi") \
         .join(attack.selectExpr("team AS away", "game_id"), ["away", "game_id"], "left_semi").limit(1).collect()[0]
     without_away = attack.where(~((attack.team == some["away"]) & (attack.game_id == some["game_id"])))
@@ -138,3 +140,44 @@ def test_strict_backtest_matches_brute_force(spark, sf001):
     assert list(got.index) == list(want.index)
     for c in ["pred_score_x", "pred_loss_x", "pred_score_y", "pred_loss_y"]:
         np.testing.assert_allclose(got[c].astype(float), want[c].astype(float), rtol=1e-9, atol=1e-9, equal_nan=True)
+
+
+def test_game_logged_before_its_scheduled_day_is_scored(spark, sf001, tmp_path):
+    day = "2023-09-20"
+    game = matchups.predict_games_range(spark, sf001, day, day).first()["game_id"]
+    for name in ("schedule", "boxscore_raw", "models"):
+        read_table(spark, sf001, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for name in ("attack_store", "defend_store"):
+        read_table(spark, sf001, name).where(F.col("game_id") != game).write.parquet(str(tmp_path / f"{name}.parquet"))
+    logged = F.when(F.col("game_id") == game, F.date_sub("game_date", 1)).otherwise(F.col("game_date"))
+    read_table(spark, sf001, "box_score").withColumn("game_date", logged).write.parquet(str(tmp_path / "box_score.parquet"))
+    scored = matchups.predict_games_range(spark, str(tmp_path), day, day).where(F.col("game_id") == game).collect()
+    assert len(scored) == 1 and str(scored[0]["game_date_x"]) == "2023-09-19"
+
+
+def test_report_hides_outcomes_only(spark, sf001):
+    report = matchups.report_view_job(spark, sf001).toPandas().set_index("game_id").sort_index()
+    full = matchups.predict_games_range(spark, sf001, *matchups.REPORT_RANGE).toPandas().set_index("game_id").sort_index()
+    outcomes = {"real_winner", "runs_y_x", "runs_y_y", "runs_p_y_x", "runs_p_y_y"}
+    assert set(full.columns) - set(report.columns) == outcomes and len(report) > 0
+    pd.testing.assert_frame_equal(report, full[report.columns], rtol=1e-9)
+
+
+def test_stored_network_scores_the_scaled_store(spark, sf001):
+    store = duck(sf001, "SELECT * FROM attack_store").set_index(["team", "game_id"]).sort_index()
+    v = newest(duck(sf001, "SELECT * FROM models"), "att")
+    x = store[list(v["features"])].astype(float)
+    x = (x - x.min()) / (x.max() - x.min())
+    want = network.forward(np.asarray(v["weights"], dtype=float), x.to_numpy(), x.shape[1], list(v["layers"]))
+    got = training.mlp_predict(spark, sf001).toPandas().set_index(["team", "game_id"]).sort_index()
+    assert list(got.index) == list(store.index)
+    np.testing.assert_allclose(got.pred_score, want, rtol=1e-9, atol=1e-9)
+
+
+def test_runs_allowed_fit_stays_near_the_variance(spark, sf001):
+    version = training.train_defend(spark, sf001).first()
+    rows = training.prepare(refresh_store(spark, sf001, "defend"), *training.KINDS["def"][:2])[0].select("split", "runs_p_y").toPandas()
+    train, test = (rows[rows.split == s].runs_p_y for s in ("train", "test"))
+    assert version.model_name == "def" and len(version.weights) == 183_809
+    assert version.prepared_rows == len(rows) and version.test_rows == len(test)
+    assert version.test_mse <= 1.1 * ((test - train.mean()) ** 2).mean()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dugout import schemas, streaming
-from dugout.functions import date_param
+from dugout.functions import date_param, to_number
 from dugout.plans import audits, profile, training
 from dugout.sources import boxscore
 from dugout.sources.tables import read_table
@@ -52,7 +52,7 @@ def test_flatten_keeps_games_without_pitchers_and_rejects_one_code(spark, tmp_pa
     raw = fetches(spark, [(1, 1, document(1, pitchers=())), (2, 1, document(2, home="AAA", away="aaa "))])
     rows = boxscore.flatten(raw).select("team", "game_id", "spID").collect()
     assert sorted((r.team, r.game_id, r.spID) for r in rows) == [("AAA", 1, None), ("BBB", 1, None)]
-    assert [tuple(r) for r in boxscore.one_code_games(raw).select("game_id", "reason").collect()] == [(2, "same_code")]
+    assert [tuple(r) for r in boxscore.one_code_games(boxscore.checked(raw)).select("game_id", "reason").collect()] == [(2, "same_code")]
 
 
 def test_landing_and_quarantine_share_no_fetch(spark, tmp_path):
@@ -62,6 +62,22 @@ def test_landing_and_quarantine_share_no_fetch(spark, tmp_path):
     assert boxscore.unlandable(raw).count() == 2
 
 
+# Deliberately damaged documents, made up for the test: whole ones with something behind them.
+@pytest.mark.parametrize("tail", [" garbage", "{}", ' {"a": 1}', "]", "] x", ", 1", ", 0] x", "}", "} ", ',"a":1'])
+def test_only_whole_documents_count(spark, tail):
+    raw = fetches(spark, [(1, 1, document(1) + tail), (2, 1, " \n" + document(2) + "\t "), (3, 1, "[" + document(3) + "]"), (4, 1, document(4)[:-1])])
+    assert [r.game_id for r in boxscore.landable(raw).collect()] == [2]
+    assert {r.game_id for r in boxscore.flatten(raw).collect()} == {2}
+    assert {(r.game_id, r.reason) for r in boxscore.payload_quarantine(raw).collect()} == {(1, "not_json"), (3, "not_json"), (4, "not_json")}
+
+
+def test_only_decimal_numbers_are_read(spark):
+    texts = {"5": 5.0, " .250 ": 0.25, "-1.5": -1.5, "8.": 8.0, "1e3": 1000.0, "5d": None, "8.2f": None, "0x1p3": None, "NaN": None, "Infinity": None,
+             "1e999": None, ".---": None, "-": None, "": None, "1 2": None, "e": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", to_number("t").alias("x")).collect()
+    assert {r.t: r.x for r in rows} == texts
+
+
 def test_reconciliation_says_differ(spark):
     row = "team string, game_id long, runs long, spID long"
     log, feed = (spark.createDataFrame([("A", 1, n, 5), ("A", 2, 4, None)], row) for n in (3, 4))
