@@ -145,10 +145,10 @@ def payload_quarantine(raw: DataFrame) -> DataFrame:
 
 
 def checked(raw: DataFrame) -> DataFrame:
-    """``game_id``, ``fetched_at``, the ``reason`` for which a fetch is rejected (or NULL) and,
-    if it has the box score of both sides, the parsed ``doc``."""
+    """``game_id``, ``fetched_at``, the ``reason`` for which a fetch is rejected (or NULL), the
+    parsed ``doc`` and whether it is ``complete``: has the box score of both sides."""
     return parsed(raw.select("game_id", "fetched_at", "payload")).select(
-        "game_id", "fetched_at", rejection_reason().alias("reason"), F.when(has_box(), F.col("doc")).alias("doc"))
+        "game_id", "fetched_at", rejection_reason().alias("reason"), has_box().alias("complete"), "doc")
 
 
 def rejected(docs: DataFrame) -> DataFrame:
@@ -264,7 +264,7 @@ def flatten(raw: DataFrame) -> DataFrame:
 
 def flat_rows(docs: DataFrame) -> DataFrame:
     """:func:`flatten` for documents that are :func:`checked` already."""
-    latest = latest_per_key(docs.where(F.col("doc").isNotNull()), ["game_id"], ["fetched_at"])
+    latest = latest_per_key(docs.where("complete"), ["game_id"], ["fetched_at"])
     rows = []
     for side in SIDES:
         stats = f"doc.{side}.teamStats"
@@ -291,7 +291,7 @@ def same_code() -> Column:
 
 def one_code_games(docs: DataFrame) -> DataFrame:
     """The :func:`checked` documents that :func:`flat_rows` leaves out because of :func:`same_code`."""
-    latest = latest_per_key(docs.where(F.col("doc").isNotNull()), ["game_id"], ["fetched_at"]).where(same_code())
+    latest = latest_per_key(docs.where("complete"), ["game_id"], ["fetched_at"]).where(same_code())
     return latest.select("game_id", "fetched_at", F.lit("same_code").alias("reason"))
 
 

@@ -43,11 +43,23 @@ def insert_if_absent(
     keys: Sequence[str],
     order: Sequence[str] | None = None,
     partition_by: Sequence[str] | None = None,
+    filtered: bool = False,
 ) -> DataFrame:
     """Append to the store at ``store_path`` the rows of ``new`` whose key it lacks and
-    return the store afterwards. Columns are those of ``new``."""
+    return the store afterwards. Columns are those of ``new``.
+
+    With ``filtered``, only files that may hold a key of ``new`` are read (see
+    :mod:`dugout.sources.key_filters`): for small batches and large stores.
+    """
     cols = new.columns
     stored = read_store(spark, store_path, new.schema)
+    if filtered and path_exists(spark, store_path):
+        from dugout.sources.key_filters import files_with_keys
+
+        files = files_with_keys(new, store_path, keys)
+        if files is not None:
+            reader = spark.read.option("basePath", store_path).schema(new.schema)
+            stored = reader.parquet(*files) if files else spark.createDataFrame([], new.schema)
     fresh = absent_rows(new, stored, keys, order).select(*cols)
     writer = fresh.write.mode("append")
     if partition_by:

@@ -52,7 +52,7 @@ def table_source(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{{{name}}}.parquet"
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -75,7 +75,7 @@ def schedule_state_stream(spark: SparkSession, source: str, out_path: str, check
     ).select("s.*")
     q = (state.writeStream.outputMode("update").foreachBatch(batch_writer(out_path))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
+    run_to_end(q)
     return current_rows(spark, out_path, ["game_id"], pulls.select(*SCHEDULE_STATE).schema)
 
 
@@ -101,7 +101,7 @@ def boxscore_stream_ingest(spark: SparkSession, source: str, out_path: str, chec
 
     query = (file_stream(spark, source, schemas.BOXSCORE_RAW).writeStream.foreachBatch(land)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    run_to_end(query)
     landed = T.StructType([schemas.BOXSCORE_RAW[c] for c in boxscore.LANDED_COLUMNS])
     return earliest_per_key(read_store(spark, out_path, landed), ["game_id"], ["fetched_at"])
 
@@ -137,7 +137,7 @@ def attack_features_stream(spark: SparkSession, source: str, store_path: str, lo
 
     q = (rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
-    _run(q)
+    run_to_end(q)
     return spark.read.schema(schemas.ATTACK_STORE).parquet(store_path)
 
 
