@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from dugout import schemas
 from dugout.functions import date_param, pythagorean_win_rate, text_key
 from dugout.learn.fit import score
+from dugout.operators.isotonic import apply_curve, isotonic_curve
 from dugout.operators.scaling import minmax_scale_by, scale_with
+from dugout.session import fresh_path
 from dugout.sources.boxscore import game_codes
 from dugout.sources.models import fetch_weights, latest_model
 from dugout.sources.store import absent_rows, insert_if_absent
@@ -241,6 +243,17 @@ def win_rate_calibration(results: DataFrame) -> DataFrame:
     return out.select("bucket", "games", "home_wins", (F.col("home_wins") / F.col("games")).alias("share"), "mean_rate")
 
 
+def home_win_chances(results: DataFrame, before: str, curve_path: str) -> DataFrame:
+    """The home side's chance of winning each predicted game, by a curve over predicted margins
+    that is learned from the decided games before the day ``before`` and stored at
+    ``curve_path``."""
+    games = results.where("winner is not null").select("game_id", F.col("game_date_x").alias("game_date"), "winner", "real_winner")
+    fitted = (F.col("game_date") < date_param(before)) & F.coalesce(F.col("real_winner") != 0, F.lit(False))
+    games = games.withColumn("fitted", fitted)
+    isotonic_curve(games.where("fitted").withColumn("won", F.col("real_winner") > 0), "winner", "won").write.parquet(curve_path)
+    return apply_curve(games, results.sparkSession.read.parquet(curve_path), "winner", "home_chance")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a table folder
 
@@ -256,8 +269,6 @@ def _tables(spark, data_dir, *names):
 
 def slate_log(spark, data_dir: str, games: DataFrame) -> DataFrame:
     """The game log of the teams that play in ``games``, written to the shared folder."""
-    from dugout.session import fresh_path
-
     rows = read_table(spark, data_dir, "box_score")
     path = fresh_path(spark, "slate_log")
     game_log(rows.join(sides(games).select("team").distinct(), "team", "left_semi")).write.parquet(path)
@@ -292,8 +303,6 @@ def predict_games_range(spark, data_dir: str, start, end, strict: bool = False)
     the leak-free recompute) are written to the shared folder first, so each is computed
     once and the scoring plan starts from plain scans."""
     from dugout.plans.features import attack_features_strict, defend_features_strict
-    from dugout.session import fresh_path
-
     schedule, raw, models = _tables(spark, data_dir, "schedule", "boxscore_raw", "models")
     versions = newest_versions(models)
     games = slate(schedule, raw, start, end).checkpoint()
@@ -313,23 +322,17 @@ def predict_games_range(spark, data_dir: str, start, end, strict: bool = False)
 
 def predict_games(spark, data_dir: str, start=PREDICT_DAY, end=None, store_path: str | None = None) -> DataFrame:
     """Daily backtest stored once per game; returns the prediction store afterwards."""
-    from dugout.session import fresh_path
-
     results = predict_games_range(spark, data_dir, start, end or start)
     return prediction_sink(spark, results, store_path or fresh_path(spark, "predictions")).select(*PREDICTION_COLUMNS)
 
 
 def predict_games_strict(spark, data_dir: str, start=PREDICT_DAY, end=None, store_path: str | None = None) -> DataFrame:
-    from dugout.session import fresh_path
-
     results = predict_games_range(spark, data_dir, start, end or start, strict=True)
     return prediction_sink(spark, results, store_path or fresh_path(spark, "predictions_strict")).select(*PREDICTION_COLUMNS)
 
 
 def prediction_sink_job(spark, data_dir: str) -> DataFrame:
     """Two overlapping runs into one store; the first write of each game is kept."""
-    from dugout.session import fresh_path
-
     path = fresh_path(spark, "predictions")
     prediction_sink(spark, predict_games_range(spark, data_dir, "2023-09-01", "2023-09-20"), path)
     out = prediction_sink(spark, predict_games_range(spark, data_dir, "2023-09-15", "2023-10-01"), path)
@@ -348,6 +351,11 @@ def win_rate_calibration_job(spark, data_dir: str) -> DataFrame:
     return win_rate_calibration(predict_games_range(spark, data_dir, *SPAN))
 
 
+def home_win_probability_job(spark, data_dir: str, before: str = "2023-01-01", curve_path: str | None = None) -> DataFrame:
+    results = predict_games_range(spark, data_dir, *SPAN).checkpoint()
+    return home_win_chances(results, before, curve_path or fresh_path(spark, "win_curve"))
+
+
 def _slate_job(spark, data_dir):
     schedule, raw = _tables(spark, data_dir, "schedule", "boxscore_raw")
     return slate(schedule, raw)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout import schemas
-from dugout.operators import aggregates, filters
+from dugout.operators import aggregates, filters, profiles, segments
 from dugout.operators.scaling import minmax_scale
-from dugout.sources.tables import read_table, table_path
+from dugout.session import fresh_path
+from dugout.sources.tables import game_log, read_table, table_path
 
 LOG_STATS = ["runs", "runs_p", *schemas.BATTING, *schemas.PITCHING]
 ATTACK_COLUMNS = ["runs_x", "runs_y", *schemas.BATTING]
@@ -75,3 +76,18 @@ def feature_label_split(spark, data_dir: str) -> DataFrame:
 def minmax_scale_job(spark, data_dir: str) -> DataFrame:
     store = read_table(spark, data_dir, "attack_store")
     return minmax_scale(store, schemas.ATTACK_FEATURES).select("team", "game_id", *schemas.ATTACK_FEATURES)
+
+
+def monthly_profiles(spark, data_dir: str, path: str | None = None) -> DataFrame:
+    """Bring the game log's stored monthly profiles up to date and merge them into one profile
+    for each season and one for all (season NULL)."""
+    log = game_log(read_table(spark, data_dir, "box_score"))
+    stored = profiles.refresh_profiles(log, LOG_STATS, path or fresh_path(spark, "monthly_profiles"), ["team", "game_id", "loaded_at"])
+    spans = stored.withColumn("season", F.explode(F.array(F.year("month"), F.lit(None).cast("int"))))
+    return profiles.merge_profiles(spans, ["season"])
+
+
+def feature_change_points(spark, data_dir: str) -> DataFrame:
+    """The months in which the level of a game statistic shifted, outliers left out."""
+    bounds = {r["column"]: (r["low"], r["high"]) for r in quantile_bounds(spark, data_dir).collect()}
+    return segments.change_points(game_log(read_table(spark, data_dir, "box_score")), bounds, "game_date")

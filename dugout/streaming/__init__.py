@@ -96,8 +96,9 @@ def boxscore_stream_ingest(spark: SparkSession, source: str, out_path: str, chec
 
     def land(batch: DataFrame, batch_id: int) -> None:
         valid = boxscore.landable(batch).withColumn("home_name", boxscore.text_key("home_name"))
-        insert_if_absent(spark, valid, out_path, fetch)
-        insert_if_absent(spark, boxscore.unlandable(batch), out_path + "_quarantine", fetch)
+        # A small batch reads the keys of those files only that may hold its own.
+        insert_if_absent(spark, valid, out_path, fetch, filtered=True)
+        insert_if_absent(spark, boxscore.unlandable(batch), out_path + "_quarantine", fetch, filtered=True)
 
     query = (file_stream(spark, source, schemas.BOXSCORE_RAW).writeStream.foreachBatch(land)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
