@@ -51,6 +51,7 @@ class ByteBPE:
             self.rank[left, right] = rank
             whole = ids[self.pieces[left] + self.pieces[right]]
             self.made_of.setdefault(whole, (left, right, rank))
+        self.longest = max(map(len, ids), default=1)
         self.automaton = ahocorasick.Automaton()
         for piece, i in ids.items():
             if i in self.made_of or len(piece) == 1:
@@ -117,7 +118,8 @@ class ByteBPE:
         return tokens
 
     def _longest(self, piece: str, at: int) -> int:
-        rest = piece[at:]
+        # No token is longer, so a long word is not copied at every place.
+        rest = piece[at: at + self.longest]
         found = self._heads.get(rest)
         if found is None:
             found = next(self.automaton.iter_long(rest))[1]

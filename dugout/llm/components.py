@@ -10,7 +10,8 @@ from dugout.session import shared_dir
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """Hang the larger neighbours of each node on the smallest of them and itself."""
-    least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    # Written first: Spark splits the rows of a hot node only in a join of two plain shuffles.
+    least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")).checkpoint()
     return edges.join(least, "a").select("a", "b", "least")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dugout.llm.components import components
 from dugout.llm.spans import BYTE_VALUES, LOWER, SPACE, SpanHash, TextSlice, mix, slices
-from dugout.session import fresh_path
+from dugout.session import fresh_path, shared_dir
 
 BANDS, ROWS = 32, 6
 BUCKETS = BANDS * ROWS
@@ -107,9 +107,9 @@ def _sign(words: int):
                 sums = [[int(mix(s ^ np.uint64(salt)).sum().astype(np.int64)) if len(s) else None for s in sets] for salt in (0, 77)]
                 keys = [band_keys(registers(s)) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, part.rows), pa.array([len(s) for s in sets], pa.int64()),
+                    [batch.column(0).slice(start, part.rows), batch.column(2).slice(start, part.rows), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(sums[0], pa.int64()), pa.array(sums[1], pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                    names=["_id", "n", "s1", "s2", "bands"])
+                    names=["_id", "_mark", "n", "s1", "s2", "bands"])
 
     return run
 
@@ -292,20 +292,30 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     Two documents are linked if their sets of shingles of ``words`` words have a Jaccard
     similarity of ``percent`` or more. Texts without words are linked with nothing. Ids
-    are integers; rows that repeat an id count as one document, and all are kept or none.
-    A row without an id is never linked with others and always kept.
+    are integers. Rows that repeat an id are judged by their own texts; those that repeat the
+    text as well are all kept or none. A row without an id is never linked with others and
+    always kept.
     """
+    return _classes(docs, id_col, text_col, words, percent).drop("_mark")
+
+
+def _classes(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
+    """:func:`near_duplicates` with ``_mark``, a hash of the row's text."""
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
+    shared_dir(spark)
+    texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"), F.xxhash64(text_col).alias("_mark"))
     path = fresh_path(spark, "signatures")
-    texts.mapInArrow(_sign(words), "_id long, n long, s1 long, s2 long, bands array<long>").write.parquet(path)
+    texts.mapInArrow(_sign(words), "_id long, _mark long, n long, s1 long, s2 long, bands array<long>").write.parquet(path)
     signed = spark.read.parquet(path)
 
     # Equal sets are one node, named by the smallest id.
     nodes = signed.where("_id is not null and n > 0").groupBy("s1", "s2").agg(F.min("_id").alias("node"))
-    bands = signed.join(nodes.select("node"), F.col("_id") == F.col("node")).select("node", "bands").dropDuplicates(["node"])
+    path = fresh_path(spark, "node_bands")
+    signed.join(nodes.select("node"), F.col("_id") == F.col("node")).select("node", "bands").dropDuplicates(["node"]).write.parquet(path)
+    # Tables and checkpoints before the joins let Spark split the rows of a hot key.
+    bands = spark.read.parquet(path)
     keys = bands.select("node", F.explode("bands").alias("key"))
-    heads = keys.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("size")).where("size > 1")
+    heads = keys.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("size")).where("size > 1").checkpoint()
     path = fresh_path(spark, "buckets")
     keys.join(heads, "key").where("node != head").select("key", "node", "head").write.parquet(path)
     met = spark.read.parquet(path)
@@ -355,18 +365,18 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     found = components(known.unionByName(second))
 
     named = nodes.join(found, "node", "left").select("s1", "s2", F.coalesce("component", "node").alias("component_id"))
-    placed = signed.select("_id", "n", "s1", "s2").join(named, ["s1", "s2"], "left")
+    placed = signed.select("_id", "_mark", "n", "s1", "s2").join(named, ["s1", "s2"], "left")
     own = F.when(F.col("_id").isNotNull(), F.coalesce("component_id", "_id"))
     return placed.select(F.col("_id").alias(id_col), F.col("n").alias("n_shingles"), own.alias("component_id"),
-                         F.coalesce(own == F.col("_id"), F.lit(True)).alias("kept"))
+                         F.coalesce(own == F.col("_id"), F.lit(True)).alias("kept"), "_mark")
 
 
 def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                          percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, all columns unchanged."""
-    found = near_duplicates(docs, id_col=id_col, text_col=text_col, words=words, percent=percent)
-    dropped = found.where(~F.col("kept")).select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    found = _classes(docs, id_col, text_col, words, percent)
+    dropped = found.where(~F.col("kept")).select(F.col(id_col).alias("_dropped"), F.col("_mark").alias("_dropped_mark")).distinct()
+    return docs.join(dropped, (docs[id_col] == dropped["_dropped"]) & (F.xxhash64(docs[text_col]) == dropped["_dropped_mark"]), "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """WARC archives: a sharded writer that gives the same files for the same rows, and a reader.
 
-Records are sorted by id over ranges of ids, one range a task. A task rolls its file when
-enough compressed bytes are written, writes under a temporary name and renames the file
+Records are sorted by id and cut into shards, ranges of ids with about the same number of
+payload bytes. Ids are drawn by their hash as possible cuts, so these depend on the rows
+alone, not on how they are spread. A shard rolls its file when enough compressed bytes are
+written, writes under a temporary name and renames the file
 when it is complete. The manifest table is written last, by Spark, once all tasks have
 ended; readers open only the files that it lists, so files of lost or repeated tasks
 never count.
@@ -12,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote, unquote
 
@@ -21,9 +24,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.session import fresh_path
+from dugout.session import fresh_path, shared_dir
 
 ROLL_BYTES = 64 << 20
+# Payload bytes of a shard; more where there would be too many shards. Possible cuts for each.
+SHARD_BYTES, MAX_SHARDS, CUTS = 8 << 20, 10_000, 8
 SHARED_FROM = 100
 DATE = "2000-01-01T00:00:00Z"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -54,6 +59,36 @@ def record_bytes(record: str | None, url: str | None, payload: bytes, date: str,
     return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
 
 
+def _range_of(edges: list):
+    """A column function: how many of the sorted ``edges`` are not above an id; 0 for null."""
+
+    @F.arrow_udf("int")
+    def number(ids: pa.Array) -> pa.Array:
+        return pa.array([0 if i is None else bisect_right(edges, i) for i in ids.to_pylist()], pa.int32())
+
+    return number
+
+
+def shard_edges(rows: DataFrame) -> list:
+    """The first ids of all shards but the first, for ``rows`` with ``_id`` and ``_payload``."""
+    sizes = rows.select("_id", F.length("_payload").cast("long").alias("_bytes"))
+    count, total = sizes.agg(F.count(F.lit(1)), F.sum("_bytes")).first()
+    if not total:
+        return []
+    target = max(SHARD_BYTES, total // MAX_SHARDS)
+    every = max(1, count * target // (total * CUTS))
+    drawn = sizes.where((F.pmod(F.xxhash64("_id", F.lit(5)), F.lit(every)) == 0) & F.col("_id").isNotNull())
+    cuts = sorted(r["_id"] for r in drawn.select("_id").distinct().collect())
+    parts = {r[0]: r[1] for r in sizes.groupBy(_range_of(cuts)("_id").alias("part")).agg(F.sum("_bytes")).collect()}
+    edges, before = [], parts.get(0, 0)
+    for part, first in enumerate(cuts, 1):
+        if before >= target:
+            edges.append(first)
+            before = 0
+        before += parts.get(part, 0)
+    return edges
+
+
 class _Roller:
     """Writes records to numbered files below ``folder``, a new one from ``roll`` bytes on."""
 
@@ -99,20 +134,28 @@ def write_warc(pages: DataFrame, folder: str, *, id_col: str = "page_id", url_co
                         F.coalesce(F.col(payload_col), F.lit("")).cast("binary").alias("_payload"))
     large = rows.where(F.length("_payload") >= shared_from).select("_id", F.sha2("_payload", 256).alias("_digest"))
     copied = large.groupBy("_digest").agg(F.min("_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    # Written before the join, so that Spark can split the rows of a very common page.
+    shared_dir(pages.sparkSession)
+    copied = copied.checkpoint()
     marks = (large.join(copied, "_digest").where(~F.col("_id").eqNullSafe(F.col("_first")) & F.col("_first").isNotNull())
              .select("_id", F.lit(0).alias("_order"), "_digest", F.col("_first").cast("string").alias("_first")).distinct())
     # A mark sorts just before the rows with its id, so payloads are shuffled only once.
     records = rows.withColumn("_order", F.lit(1)).unionByName(marks, allowMissingColumns=True)
-    ordered = records.repartitionByRange("_id").sortWithinPartitions("_id", "_order", "_url", "_payload")
+    edges = shard_edges(rows)
+    records = records.withColumn("_shard", _range_of(edges)("_id"))
+    ordered = records.repartition(len(edges) + 1, "_shard").sortWithinPartitions("_shard", "_id", "_order", "_url", "_payload")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get()
-        roller = _Roller(f"{folder}/data", task.partitionId(), task.taskAttemptId(), roll_bytes)
-        done, current, firsts = [], None, {}
+        attempt = TaskContext.get().taskAttemptId()
+        roller, done, current, firsts = None, [], None, {}
         for batch in batches:
-            columns = [batch.column(batch.schema.get_field_index(c)) for c in ("_name", "_order", "_url", "_digest", "_first")]
+            columns = [batch.column(batch.schema.get_field_index(c)) for c in ("_name", "_order", "_url", "_digest", "_first", "_shard")]
             payloads = batch.column(batch.schema.get_field_index("_payload"))
-            for k, (record, order, url, digest, first) in enumerate(zip(*[c.to_pylist() for c in columns])):
+            for k, (record, order, url, digest, first, shard) in enumerate(zip(*[c.to_pylist() for c in columns])):
+                if roller is None or shard != roller.shard:
+                    if roller is not None and roller.out is not None:
+                        done.append(roller.close())
+                    roller = _Roller(f"{folder}/data", shard, attempt, roll_bytes)
                 if record != current:
                     current, firsts = record, {}
                 if order == 0:
@@ -123,14 +166,14 @@ def write_warc(pages: DataFrame, folder: str, *, id_col: str = "page_id", url_co
                 roller.add(record, record_bytes(record, url, payload, date, digest, firsts.get(digest)))
                 if roller.size >= roll_bytes:
                     done.append(roller.close())
-        if roller.out is not None:
+        if roller is not None and roller.out is not None:
             done.append(roller.close())
         kinds = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string()]
         if done:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*done), kinds)],
                                              names=["file", "records", "compressed_bytes", "first_id", "last_id"])
 
-    files = ordered.select(F.col("_id").cast("string").alias("_name"), "_order", "_url", "_payload", "_digest", "_first")
+    files = ordered.select(F.col("_id").cast("string").alias("_name"), "_order", "_url", "_payload", "_digest", "_first", "_shard")
     files.mapInArrow(run, MANIFEST).write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
