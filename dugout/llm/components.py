@@ -10,8 +10,7 @@ from dugout.session import shared_dir
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """Hang the larger neighbours of each node on the smallest of them and itself."""
-    # Written first: Spark splits the rows of a hot node only in a join of two plain shuffles.
-    least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")).checkpoint()
+    least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
     return edges.join(least, "a").select("a", "b", "least")
 
 
@@ -22,7 +21,7 @@ def components(edges: DataFrame) -> DataFrame:
     Two steps alternate until nothing changes: each node hangs its larger neighbours on
     its smallest one, then its smaller neighbours and itself. Both keep components as
     they are and turn them into stars in a few rounds. A node with very many neighbours
-    is summed up before the shuffle, and its rows are a skewed join that Spark splits.
+    is summed up before the shuffle, but its edges meet in one task, two numbers each.
     """
     shared_dir(edges.sparkSession)
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
