@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions import minmax
+from dugout.session import shared_dir
 
 
 def column_ranges(df: DataFrame, cols: Sequence[str]) -> tuple[list[float | None], list[float | None]]:
@@ -35,13 +36,14 @@ def minmax_scale_by(df: DataFrame, cols: Sequence[str], by: Sequence[str], const
     """The same scaling refitted within each group of ``by``.
 
     Ranges come from a grouped aggregate joined back on ``by`` (not a window), so a
-    very large group is aggregated map-side and the join can be split by adaptive
-    execution.
+    very large group is aggregated map-side. They are written before the join, so that
+    adaptive execution can split the rows of such a group.
     """
     aggs = []
     for i, c in enumerate(cols):
         aggs += [F.min(F.col(c).cast("double")).alias(f"_mn{i}"), F.max(F.col(c).cast("double")).alias(f"_mx{i}")]
-    ranges = df.groupBy(*by).agg(*aggs)
+    shared_dir(df.sparkSession)
+    ranges = df.groupBy(*by).agg(*aggs).checkpoint()
     joined = df.join(ranges, list(by), "left")
     exprs = {c: minmax(F.col(c).cast("double"), F.col(f"_mn{i}"), F.col(f"_mx{i}"), constant) for i, c in enumerate(cols)}
     return joined.withColumns(exprs).drop(*[f"_mn{i}" for i in range(len(cols))], *[f"_mx{i}" for i in range(len(cols))])
