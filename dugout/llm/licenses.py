@@ -14,7 +14,7 @@ import re
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout.llm.license_templates import PHRASES, TEMPLATES
+from dugout.llm.license_templates import PHRASES, all_templates
 from dugout.llm.spans import BYTE_VALUES, LOWER, SpanHash, TextSlice, annotate
 
 # Digits, letters and every byte of non-ASCII characters make words.
@@ -84,13 +84,12 @@ class Automaton:
 
 
 @functools.cache
-def _compiled() -> tuple[list[tuple[str, Automaton]], list[tuple[list[int], str]]]:
-    return ([(label, Automaton(t)) for label, t in TEMPLATES.items()],
-            [(_words(phrase), label) for phrase, label in PHRASES.items()])
+def _compiled(templates: tuple[tuple[str, str], ...]) -> list[tuple[str, Automaton]]:
+    return [(label, Automaton(wording)) for label, wording in templates]
 
 
-def scan_licenses(part: TextSlice) -> dict[str, object]:
-    templates, phrases = _compiled()
+def scan_licenses(templates: tuple[tuple[str, str], ...], part: TextSlice) -> dict[str, object]:
+    phrases = [(_words(phrase), label) for phrase, label in PHRASES.items()]
     data, rows = LOWER[part.bytes], part.rows
     starts, ends = part.runs(WORD[data])
     row = part.row_of(starts)
@@ -116,7 +115,7 @@ def scan_licenses(part: TextSlice) -> dict[str, object]:
             base[r].add(label)
 
     more: list[set[str]] = [set() for _ in range(rows)]
-    for label, automaton in templates:
+    for label, automaton in _compiled(templates):
         for at in np.flatnonzero(np.isin(words, np.array(list(automaton.heads), np.uint64))).tolist():
             r = int(row[at])
             if label not in more[r] and automaton.match(words, at, int(begin[r] + n_words[r])) >= 0:
@@ -141,7 +140,7 @@ def license_labels(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     made = {"n_words": "long", "n_base": "long", "first_word": "long", "last_word": "long",
             "base_labels": "string", "labels": "string", "score": "double"}
-    return annotate(docs, scan_licenses, made, id_col, text_col)
+    return annotate(docs, functools.partial(scan_licenses, all_templates()), made, id_col, text_col)
 
 
 def license_job(spark: SparkSession, folder: str) -> DataFrame:
