@@ -163,12 +163,14 @@ def newest_versions(models: DataFrame) -> dict:
     return chosen
 
 
-def predict(games: DataFrame, attack: DataFrame, defend: DataFrame, versions: dict, saved_ranges: bool = False) -> DataFrame:
+def predict(games: DataFrame, attack: DataFrame, defend: DataFrame, versions: dict, saved_ranges: bool = False,
+            constant: float | None = None) -> DataFrame:
     """Score both sides of each game and compare predicted with real margins.
 
     Games without attack rows for both sides are skipped; games missing a defend row
     give no result. Features are scaled per game day, side and kind over the day's
     scored rows, or with the ranges saved with each model when ``saved_ranges``.
+    ``constant`` is the value of a feature whose saved range is empty.
     """
     both = require_both_sides(games, attack)
     side_rows = sides(both.select("game_id", "game_date", "home", "away"))
@@ -185,7 +187,7 @@ def predict(games: DataFrame, attack: DataFrame, defend: DataFrame, versions: di
         if saved_ranges:
             if v["mins"] is None or v["maxs"] is None:
                 raise MissingModel(f"'{name}' version {v['file_id']} has no saved scaling ranges")
-            rows = scale_with(rows, cols, v["mins"], v["maxs"])
+            rows = scale_with(rows, cols, v["mins"], v["maxs"], constant)
         else:
             rows = minmax_scale_by(rows, cols, ["game_date", "side"])
         rows = score(rows, cols, np.asarray(v["weights"]), len(cols), v["layers"], out)

@@ -6,7 +6,8 @@ import pytest
 
 from dugout import schemas
 from dugout.learn import network
-from dugout.plans import features, monitoring, training
+from dugout.plans import features, matchups, monitoring, training
+from dugout.sources.tables import read_table
 from tests.oracle import assert_same, duck, query_sql
 
 CUT = pd.Timestamp("2023-01-01")
@@ -92,3 +93,38 @@ def test_version_backtest(spark, sf001):
             y, base = store[label].to_numpy(float)[rows], store[v.features[0]].to_numpy(float)[rows]
             want = [rows.sum(), ((pred[rows] - y) ** 2).mean(), pred[rows].mean(), y.mean(), ((base - y) ** 2).mean()]
             np.testing.assert_allclose([row.rows, row.mse, row.mean_prediction, row.mean_label, row.baseline_mse], want, rtol=1e-6)
+
+
+def test_season_judged_by_models_of_earlier_games(spark, sf001):
+    att, dfd = (make(spark, sf001).checkpoint() for make in (features.attack_features_strict_job, features.defend_features_strict_job))
+    versions = {name: monitoring.fit_before(rows, name, "2023-01-01", epochs=1) for name, rows in (("att", att), ("def", dfd))}
+    # Later games have no say in the fit.
+    early = monitoring.fit_before(att.where("game_date < '2023-01-01'"), "att", "2023-01-01", epochs=1)
+    np.testing.assert_allclose(early["weights"], versions["att"]["weights"], atol=1e-6)
+
+    games = matchups.slate(read_table(spark, sf001, "schedule"), read_table(spark, sf001, "boxscore_raw"), "2023-01-01", "2023-12-31")
+    got = monitoring.judge(games, att, dfd, versions).first()
+    sides = games.toPandas().melt(id_vars=["game_id", "game_date"], value_vars=["home", "away"], var_name="side", value_name="team")
+    sides = sides.drop(columns="game_date")
+    for name, rows, label in (("att", att, "runs_y"), ("def", dfd, "runs_p_y")):
+        v, table = versions[name], rows.toPandas()
+        before = table[pd.to_datetime(table.game_date) < CUT]
+        kept = kept_rows(before, [*v["features"], label])
+        assert got[f"{name}_rows"] == len(kept) and v["mean"] == pytest.approx(kept[label].mean())
+        low, high = kept[v["features"]].min().to_numpy(float), kept[v["features"]].max().to_numpy(float)
+        x = (np.clip(table[v["features"]].to_numpy(float), low, high) - low) / np.where(high > low, high - low, 1)
+        table[name] = network.forward(np.asarray(v["weights"], float), x, x.shape[1], list(v["layers"]))
+        sides = sides.merge(table[["team", "game_id", label, name]], on=["team", "game_id"])
+    home, away = (sides[sides.side == s] for s in ("home", "away"))
+    both = home.merge(away, on="game_id", suffixes=("_x", "_y"))
+    sides = sides[sides.game_id.isin(both.game_id)]
+    for name, label in (("att", "runs_y"), ("def", "runs_p_y")):
+        assert got[f"mse_{name}"] == pytest.approx(((sides[name] - sides[label]) ** 2).mean(), rel=1e-5)
+        assert got[f"base_{name}"] == pytest.approx(((versions[name]["mean"] - sides[label]) ** 2).mean())
+    real = both.runs_y_x - both.runs_y_y
+    assert (got.games, got.decided, got.home_wins) == (len(both), (real != 0).sum(), (real > 0).sum()) and len(both)
+    rate = lambda s, a: s ** 1.83 / (s ** 1.83 + a ** 1.83)
+    margin = rate(both.att_x, both.def_x) - rate(both.att_y, both.def_y)
+    assert got.hits == ((np.sign(margin) == np.sign(real)) & (real != 0)).sum()
+    none = monitoring.judge(games.limit(0), att, dfd, versions).first()
+    assert (none.games, none.mse_att, none.base_def, none.hits) == (0, None, None, 0)
