@@ -14,27 +14,31 @@ def _to_smallest(edges: DataFrame) -> DataFrame:
     return edges.join(least, "a").select("a", "b", "least")
 
 
+def _done(edges: DataFrame) -> bool:
+    """Whether every node hangs on one other, which hangs on none itself."""
+    ends = edges.select("a", F.lit(1).alias("hangs"), F.lit(0).alias("holds")).unionByName(
+        edges.select(F.col("b").alias("a"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")))
+    roles = ends.groupBy("a").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return roles.where("hangs > 1 or (hangs > 0 and holds > 0)").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with, for every node
     of ``edges`` (integer columns ``a`` and ``b``; nulls and loops are left out).
 
-    Two steps alternate until nothing changes: each node hangs its larger neighbours on
+    Two steps alternate until every component is a star: each node hangs its larger neighbours on
     its smallest one, then its smaller neighbours and itself. Both keep components as
-    they are and turn them into stars in a few rounds. A node with very many neighbours
+    they are and lead to stars in a few rounds; edges that are stars already take none. A node with very many neighbours
     is summed up before the shuffle, but its edges meet in one task, two numbers each.
     """
     shared_dir(edges.sparkSession)
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
-    while True:
-        mark = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == before or not mark[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        before = mark
+    while not _done(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         large = large.distinct()
         small = _to_smallest(large)
         small = small.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         edges = small.where("a != b").distinct().checkpoint()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
