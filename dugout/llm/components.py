@@ -8,10 +8,28 @@ from pyspark.sql import functions as F
 from dugout.session import shared_dir
 
 
+SALTS = 64
+
+
+def with_least(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """``rows`` with ``least``, the smallest ``value`` of all rows with the same ``key``, and
+    ``size``, their number.
+
+    The rows of each key are dealt over salts by their value. Every salt in use gets its own
+    copy of the key's totals, so no task meets all rows of a very common key, and a rare
+    one has no more copies than rows.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value, F.lit(5)), F.lit(SALTS)).cast("int"))
+    parts = salted.groupBy(key, "_salt").agg(F.min(value).alias("least"), F.count("*").alias("size"))
+    # One bit of a long for each salt in use.
+    totals = (parts.groupBy(key).agg(F.min("least").alias("least"), F.sum("size").alias("size"), F.expr("bit_or(shiftleft(1L, _salt))").alias("_used")))
+    used = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda s: F.getbit("_used", s) == 1)
+    return salted.join(totals.withColumn("_salt", F.explode(used)).drop("_used"), [key, "_salt"]).drop("_salt")
+
+
 def _to_smallest(edges: DataFrame) -> DataFrame:
-    """Hang the larger neighbours of each node on the smallest of them and itself."""
-    least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return edges.join(least, "a").select("a", "b", "least")
+    """Hang the neighbours of each node on the smallest of them and itself."""
+    return with_least(edges, "a", "b").select("a", "b", F.least("least", "a").alias("least"))
 
 
 def _done(edges: DataFrame) -> bool:
@@ -28,8 +46,8 @@ def components(edges: DataFrame) -> DataFrame:
 
     Two steps alternate until every component is a star: each node hangs its larger neighbours on
     its smallest one, then its smaller neighbours and itself. Both keep components as
-    they are and lead to stars in a few rounds; edges that are stars already take none. A node with very many neighbours
-    is summed up before the shuffle, but its edges meet in one task, two numbers each.
+    they are and lead to stars in a few rounds; edges that are stars already take none. The
+    edges of a node with very many neighbours are dealt over many tasks.
     """
     shared_dir(edges.sparkSession)
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dugout.llm.components import components
+from dugout.llm.components import components, with_least
 from dugout.llm.spans import BYTE_VALUES, LOWER, SPACE, SpanHash, TextSlice, mix, slices
 from dugout.session import fresh_path
 
@@ -177,8 +177,8 @@ def _bucket_links(rows: DataFrame, bands: DataFrame, sure: float) -> DataFrame:
     made = "key long, a long, b long"
 
     def dealt(rows: DataFrame) -> DataFrame:
-        sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("parts"), F.count("*").alias("size")).where("size > 1")
-        return rows.join(sizes.drop("size"), "key").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+        sized = with_least(rows, "key", "node").where("size > 1").select("key", "node", F.ceil(F.col("size") / BLOCK_DOCS).alias("parts"))
+        return sized.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
 
     def searched(rows: DataFrame) -> DataFrame:
         full = rows.select("key", "part", "node").join(bands, "node").select("key", "part", "node", "bands")
@@ -311,13 +311,16 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, words: int, percent: i
     nodes = signed.where("_id is not null and n > 0").groupBy("s1", "s2").agg(F.min("_id").alias("node"))
     bands = signed.join(nodes.select("node"), F.col("_id") == F.col("node")).select("node", "bands").dropDuplicates(["node"])
     keys = bands.select("node", F.explode("bands").alias("key"))
-    heads = keys.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("size")).where("size > 1")
     path = fresh_path(spark, "buckets")
-    keys.join(heads, "key").where("node != head").select("key", "node", "head").write.parquet(path)
+    (with_least(keys, "key", "node").where("size > 1 and node != least").select("key", "node", F.col("least").alias("head"), "size")
+     .write.parquet(path))
     met = spark.read.parquet(path)
-    pairs = met.select("node", "head").distinct()
+    # The head of a large bucket meets its rows in many tasks, each with its own copy.
+    pairs = met.groupBy("node", "head").agg(F.max("size").alias("size")).select(
+        "node", "head", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK_DOCS)).alias("salt"))
+    heads = pairs.select("head", "salt").distinct().join(bands.select(F.col("node").alias("head"), F.col("bands").alias("others")), "head")
     path = fresh_path(spark, "estimates")
-    (pairs.join(bands, "node").join(bands.select(F.col("node").alias("head"), F.col("bands").alias("others")), "head")
+    (pairs.join(bands, "node").join(heads, ["head", "salt"])
      .select(F.col("node").alias("a"), F.col("head").alias("b"), "bands", "others").mapInArrow(_estimate, "a long, b long, score double")
      .write.parquet(path))
     scored = spark.read.parquet(path)
@@ -333,30 +336,31 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, words: int, percent: i
      .write.parquet(path))
     members = spark.read.parquet(path)
     # Blocks of a loose group: as many as keep each within the bounds.
-    total = members.groupBy("loose").agg(F.count("*").alias("_docs"), F.sum(F.length("hashes") / 8).alias("_shingles"))
-    blocks = total.select("loose", F.greatest(F.ceil(F.col("_docs") / BLOCK_DOCS), F.ceil(F.col("_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    members = _with_group(members, blocks.where("blocks > 1"), "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    members = members.withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    split = members.where("blocks > 1")
+    docs_and_size = F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n") / BLOCK_SHINGLES)
+    narrow = members.select("loose", "node", (F.length("hashes") / 8).alias("n"))
+    blocks = narrow.groupBy("loose").agg(F.ceil(docs_and_size).alias("blocks")).where("blocks > 1")
+    path = fresh_path(spark, "split_groups")
+    _with_group(narrow, blocks).withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks"))).write.parquet(path)
+    split = spark.read.parquet(path)
     turn = F.row_number().over(Window.partitionBy("loose").orderBy(F.xxhash64("node", F.lit(1)), "node"))
-    pivots = (split.select("loose", "blocks", "node").withColumn("_turn", turn).where(F.col("_turn") <= PIVOTS)
-              .join(members.select("node", "hashes"), "node")
-              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-    columns = ["loose", "part", "node", "hashes"]
-    first = components(_confirm(members.select(*columns).unionByName(pivots.select(*columns)), percent))
+    pivots = split.withColumn("_turn", turn).where(F.col("_turn") <= PIVOTS)
+    each_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    dealt = split.select("node", "part").unionByName(pivots.select("node", each_block.alias("part")))
+    first = components(_confirm(members.join(dealt, "node", "left").withColumn("part", F.coalesce("part", F.lit(0))), percent))
 
     # In split groups, what is not in the main part meets all blocks.
-    placed = split.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    path = fresh_path(spark, "placed")
+    split.join(first, "node", "left").withColumn("component", F.coalesce("component", "node")).write.parquet(path)
+    placed = spark.read.parquet(path)
     parts = placed.groupBy("loose", "component").agg(F.count("*").alias("size"))
     main = parts.groupBy("loose").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
-    apart = _with_group(placed, main).where("component != main").select("loose", "blocks", "node", "hashes")
-    chunks = apart.groupBy("loose").agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum(F.length("hashes") / 8) / BLOCK_SHINGLES)).alias("chunks"))
-    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    met = (_with_group(apart, chunks).withColumn("chunk", F.pmod(F.xxhash64("node", F.lit(2)), F.col("chunks")))
-           .withColumn("part", F.explode(every)).withColumn("part", F.col("part") * F.col("chunks") + F.col("chunk")))
-    rest = _with_group(split, chunks).withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-    rest = rest.withColumn("part", F.col("part") * F.col("chunks") + F.col("chunk"))
-    second = _confirm(met.select(*columns).unionByName(rest.select(*columns)), percent)
+    apart = _with_group(placed, main).where("component != main").select("loose", "blocks", "node", "n")
+    chunks = apart.groupBy("loose").agg(F.ceil(docs_and_size).alias("chunks"))
+    met = (_with_group(apart, chunks).withColumn("chunk", F.pmod(F.xxhash64("node", F.lit(2)), F.col("chunks"))).withColumn("block", each_block))
+    rest = _with_group(placed, chunks).withColumnRenamed("part", "block").withColumn(
+        "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+    columns = ["node", (F.col("block") * F.col("chunks") + F.col("chunk")).alias("part")]
+    second = _confirm(members.join(met.select(*columns).unionByName(rest.select(*columns)), "node"), percent)
     known = first.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
     found = components(known.unionByName(second))
 
