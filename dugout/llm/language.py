@@ -185,7 +185,8 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` in a language that the model recognises with ``min_score`` or
     more, with all their columns unchanged. Texts that need many more bits than others of
-    that language, such as random letters or a language never learned, are dropped too."""
+    that language, such as random letters or a language never learned, are dropped too.
+    A language with only some dozens of texts has a loose limit, which such texts may pass."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def known(part: TextSlice) -> np.ndarray:
