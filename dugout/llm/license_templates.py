@@ -97,13 +97,18 @@ TEMPLATES = {
         <<var;1-4>> of the License, or (at your option) any later version.""",
 }
 
-# Phrases that name a licence, with its label.
+# Phrases that put a text under a licence, with its label.
 PHRASES = {
-    "mit license": "mit",
+    "under the mit license": "mit",
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
 
+# Names of licences that may also stand alone, as in a heading. They add their label only.
+NAMES = {
+    "mit license": "mit",
+}
+
 
 def all_templates() -> tuple[tuple[str, str], ...]:
     """Label and wording of every template."""

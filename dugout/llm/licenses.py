@@ -14,7 +14,7 @@ import re
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout.llm.license_templates import PHRASES, all_templates
+from dugout.llm.license_templates import NAMES, PHRASES, all_templates
 from dugout.llm.spans import BYTE_VALUES, LOWER, SpanHash, TextSlice, annotate
 
 # Digits, letters and every byte of non-ASCII characters make words.
@@ -88,8 +88,16 @@ def _compiled(templates: tuple[tuple[str, str], ...]) -> list[tuple[str, Automat
     return [(label, Automaton(wording)) for label, wording in templates]
 
 
+def _places(words: np.ndarray, row: np.ndarray, phrase: list[int]) -> np.ndarray:
+    """Where the words of ``phrase`` stand consecutively in one row."""
+    n = max(0, len(words) - len(phrase) + 1)
+    hit = row[:n] == row[len(phrase) - 1:]
+    for k, word in enumerate(phrase):
+        hit &= words[k: k + n] == np.uint64(word)
+    return np.flatnonzero(hit)
+
+
 def scan_licenses(templates: tuple[tuple[str, str], ...], part: TextSlice) -> dict[str, object]:
-    phrases = [(_words(phrase), label) for phrase, label in PHRASES.items()]
     data, rows = LOWER[part.bytes], part.rows
     starts, ends = part.runs(WORD[data])
     row = part.row_of(starts)
@@ -100,19 +108,17 @@ def scan_licenses(templates: tuple[tuple[str, str], ...], part: TextSlice) -> di
     n_base = np.zeros(rows, np.int64)
     first, last = np.full(rows, np.iinfo(np.int64).max), np.full(rows, -1)
     base: list[set[str]] = [set() for _ in range(rows)]
-    for phrase, label in phrases:
-        n = len(words) - len(phrase) + 1
-        if n < 1:
-            continue
-        hit = row[:n] == row[len(phrase) - 1:]
-        for k, word in enumerate(phrase):
-            hit &= words[k: k + n] == np.uint64(word)
-        at = np.flatnonzero(hit)
+    for phrase, label in PHRASES.items():
+        at = _places(words, row, _words(phrase))
         np.add.at(n_base, row[at], 1)
         np.minimum.at(first, row[at], at - begin[row[at]])
         np.maximum.at(last, row[at], at - begin[row[at]])
         for r in set(row[at].tolist()):
             base[r].add(label)
+    named = [set(x) for x in base]
+    for name, label in NAMES.items():
+        for r in set(row[_places(words, row, _words(name))].tolist()):
+            named[r].add(label)
 
     more: list[set[str]] = [set() for _ in range(rows)]
     for label, automaton in _compiled(templates):
@@ -125,8 +131,8 @@ def scan_licenses(templates: tuple[tuple[str, str], ...], part: TextSlice) -> di
         "n_words": n_words, "n_base": n_base,
         "first_word": np.ma.masked_array(first, none), "last_word": np.ma.masked_array(last, none),
         "base_labels": [",".join(sorted(x)) for x in base],
-        "labels": [",".join(sorted(x | y)) for x, y in zip(base, more)],
-        "score": [1.0 if y else 0.5 if x else 0.0 for x, y in zip(base, more)],
+        "labels": [",".join(sorted(x | y)) for x, y in zip(named, more)],
+        "score": [1.0 if y else 0.5 if x else 0.0 for x, y in zip(named, more)],
     }
 
 
@@ -135,8 +141,8 @@ def license_labels(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     ``n_base`` counts the places of licence phrases, ``first_word`` and ``last_word`` are the
     first and last of them (null without one), ``base_labels`` their labels. ``labels`` adds
-    those of matching templates. ``score`` is 1 with a template, 0.5 with phrases only,
-    else 0. A null text counts as empty.
+    those of names standing alone and of matching templates. ``score`` is 1 with a template,
+    0.5 with phrases or names only, else 0. A null text counts as empty.
     """
     made = {"n_words": "long", "n_base": "long", "first_word": "long", "last_word": "long",
             "base_labels": "string", "labels": "string", "score": "double"}

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from dugout.llm import licenses
-from dugout.llm.license_templates import PHRASES, all_templates
+from dugout.llm.license_templates import NAMES, PHRASES, all_templates
 
 TEMPLATES = dict(all_templates())
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -57,9 +57,10 @@ def expected(text):
     places = [(m.start(), label) for phrase, label in PHRASES.items() for m in re.finditer(rf"(?<!\S)(?={phrase} )", joined)]
     starts = [joined[:at].count(" ") for at, _ in places]
     base = {label for _, label in places}
+    named = base | {label for name, label in NAMES.items() if f" {name} " in " " + joined}
     more = {label for label, pattern in PATTERNS.items() if pattern.search(joined)}
     return (len(own), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
-            ",".join(sorted(base | more)), 1.0 if more else 0.5 if base else 0.0)
+            ",".join(sorted(named | more)), 1.0 if more else 0.5 if named else 0.0)
 
 
 def scanned(spark, texts):
@@ -79,6 +80,13 @@ def test_texts_match_plain_expressions(spark):
     assert scanned(spark, texts) == [expected(t) for t in texts]
 
 
+def test_a_name_alone_is_no_phrase(spark):
+    texts = ["MIT License", "Code under the MIT license, docs under the MIT License.", "CC-BY-NC; Apache License, Version 2.0", "under the MIT"]
+    assert [row[:6] for row in scanned(spark, texts)] == [
+        (2, 0, None, None, "", "mit"), (10, 2, 1, 6, "mit", "mit,mit-notice"),
+        (8, 2, 0, 3, "apache-2,cc-by-nc", "apache-2,cc-by-nc"), (3, 0, None, None, "", "")]
+
+
 @pytest.mark.parametrize("label", sorted(label for label in TEMPLATES if label.endswith("-text")))
 def test_every_mandatory_word_counts(spark, label):
     whole = plain(TEMPLATES[label], random.Random(1), optional=0)
