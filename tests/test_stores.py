@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from dugout import schemas
 from dugout.sources.store import insert_if_absent
 from dugout.streaming import schedule_state_stream
@@ -56,6 +58,23 @@ def test_ingest_rerun_adds_nothing(spark, sf001, tmp_path):
     assert spark.read.parquet(path + "_quarantine").count() == quarantined
 
 
+def test_documents_are_not_shuffled_to_find_those_in_range(spark):
+    from dugout.sources.boxscore import fetched_in_range
+
+    day = F.date_add(F.lit("2018-01-01").cast("date"), (F.col("id") % 1000).cast("int"))
+    schedule = spark.range(200_000).select(F.col("id").alias("game_id"), day.alias("game_date"), F.current_timestamp().alias("pulled_at"))
+    raw = spark.range(300_000).select(F.col("id").alias("game_id"), F.lit("{}").alias("payload"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    try:
+        found = fetched_in_range(schedule, raw, F.lit("2018-01-03").cast("date"), F.lit("2018-01-04").cast("date"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert {r.game_id % 1000 for r in found.select("game_id").collect()} == {2, 3} and found.count() == 400
+
+
 def test_feature_stream_matches_batch_refresh(spark, sf001, tmp_path):
     from dugout.plans.features import refresh_store
     from dugout.streaming import attack_features_stream_job
