@@ -1,7 +1,10 @@
 """Drift, profiles, version backtests and the two-run refresh against pandas and NumPy."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from dugout import schemas
@@ -128,3 +131,20 @@ def test_season_judged_by_models_of_earlier_games(spark, sf001):
     assert got.hits == ((np.sign(margin) == np.sign(real)) & (real != 0)).sum()
     none = monitoring.judge(games.limit(0), att, dfd, versions).first()
     assert (none.games, none.mse_att, none.base_def, none.hits) == (0, None, None, 0)
+
+
+def test_intervals_are_drawn_for_few_games_at_a_time(spark, monkeypatch):
+    frame, tasks = type(spark.range(1)), []
+    plain = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda self, task, *args: tasks.append(task) or plain(self, task, *args))
+    served, other = ({"file_id": str(k), "model_name": "att", "features": ["a"], "layers": [1], "weights": [k, 0.0],
+                      "mins": [0.0], "maxs": [1.0]} for k in (1.0, 2.0))
+    store = spark.range(40).selectExpr("id game_id", "date'2020-05-01' game_date", "id / 40 a", "id / 30 y")
+    got = monitoring.compare_versions(served, [other], store, "y").toPandas()
+    assert got.served.tolist() == [True, False] and (got["rows"] == 40).all()
+    games = pa.RecordBatch.from_pydict({"key": np.arange(4096), "n": np.ones(4096, int), "own": np.ones(4096), "gains": [[0.0, 1.0]] * 4096})
+    tracemalloc.start()
+    sums = next(tasks[0](iter([games])))["sums"][-1].as_py()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sums == [4096, 4096, 0, 4096] and peak < 50 << 20
