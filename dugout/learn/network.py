@@ -10,6 +10,8 @@ during training; the output layer is linear.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 
@@ -56,8 +58,8 @@ def forward(flat: np.ndarray, x: np.ndarray, n_in: int, layers) -> np.ndarray:
     return h[:, 0]
 
 
-def gradient(flat, x, y, n_in, layers, dropout: float, rng) -> tuple[float, np.ndarray]:
-    """Sum of squared errors of one batch and the gradient of its mean."""
+def gradient(flat, x, y, n_in, layers, dropout: float, rng, out: np.ndarray | None = None) -> tuple[float, np.ndarray]:
+    """Sum of squared errors of one batch and the gradient of its mean (in ``out``, if given)."""
     params = unpack(flat, n_in, layers)
     acts, masks = [x], []
     h = x
@@ -76,14 +78,14 @@ def gradient(flat, x, y, n_in, layers, dropout: float, rng) -> tuple[float, np.n
         acts.append(h)
     err = acts[-1][:, 0] - y
     sse = float(err @ err)
-    grad = np.empty_like(flat)
+    grad = np.empty_like(flat) if out is None else out
     g_parts = unpack(grad, n_in, layers)
     delta = (err * err.dtype.type(2.0 / len(y)))[:, None]
     for k in range(last, -1, -1):
         w, _ = params[k]
         gw, gb = g_parts[k]
-        gw[...] = acts[k].T @ delta
-        gb[...] = delta.sum(axis=0)
+        np.matmul(acts[k].T, delta, out=gw)
+        np.sum(delta, axis=0, out=gb)
         if k > 0:
             delta = delta @ w.T
             if masks[k - 1] is not None:
@@ -92,6 +94,10 @@ def gradient(flat, x, y, n_in, layers, dropout: float, rng) -> tuple[float, np.n
     return sse, grad
 
 
+# Parameters that Adam updates at a time.
+BLOCK = 32_768
+
+
 class Adam:
     """Adam optimiser state over a flat parameter vector."""
 
@@ -104,24 +110,29 @@ class Adam:
 
     def step(self, flat: np.ndarray, grad: np.ndarray) -> None:
         """One update, in place: ``m_hat / (sqrt(v_hat) + eps)`` written as
-        ``m * lr_t / (sqrt(v) + eps * sqrt(1 - b2^t))`` to avoid temporaries."""
+        ``m * lr_t / (sqrt(v) + eps * sqrt(1 - b2^t))`` to avoid temporaries. The vectors
+        are updated block by block: whole ones would pass through memory a dozen times,
+        which slows down all tasks of a machine."""
         self.t += 1
-        tmp = self._tmp if getattr(self, "_tmp", None) is not None and self._tmp.shape == grad.shape else np.empty_like(grad)
-        self._tmp = tmp
-        self.m *= self.b1
-        np.multiply(grad, 1 - self.b1, out=tmp)
-        self.m += tmp
-        self.v *= self.b2
-        np.multiply(grad, grad, out=tmp)
-        tmp *= 1 - self.b2
-        self.v += tmp
-        c2 = np.sqrt(1 - self.b2 ** self.t)
+        # Plain floats: NumPy's own would widen the blocks to float64.
+        c2 = math.sqrt(1 - self.b2 ** self.t)
         lr_t = self.lr * c2 / (1 - self.b1 ** self.t)
-        np.sqrt(self.v, out=tmp)
-        tmp += self.eps * c2
-        np.divide(self.m, tmp, out=tmp)
-        tmp *= lr_t
-        flat -= tmp
+        spare = np.empty(min(BLOCK, len(flat)), dtype=grad.dtype)
+        for at in range(0, len(flat), BLOCK):
+            g, m, v = grad[at:at + BLOCK], self.m[at:at + BLOCK], self.v[at:at + BLOCK]
+            tmp = spare[:len(g)]
+            m *= self.b1
+            np.multiply(g, 1 - self.b1, out=tmp)
+            m += tmp
+            v *= self.b2
+            np.multiply(g, g, out=tmp)
+            tmp *= 1 - self.b2
+            v += tmp
+            np.sqrt(v, out=tmp)
+            tmp += self.eps * c2
+            np.divide(m, tmp, out=tmp)
+            tmp *= lr_t
+            flat[at:at + BLOCK] -= tmp
 
 
 TRAIN_DTYPE = np.float32
@@ -134,11 +145,11 @@ def train_epoch(flat, opt: Adam, x, y, n_in, layers, batch: int, dropout: float,
     x, y = x.astype(flat.dtype, copy=False), y.astype(flat.dtype, copy=False)
     order = rng.permutation(len(y))
     steps = len(y) // batch
-    sse, rows = 0.0, 0
+    sse, rows, grad = 0.0, 0, np.empty_like(flat)
     for s in range(steps):
         idx = order[s * batch:(s + 1) * batch]
-        e, g = gradient(flat, x[idx], y[idx], n_in, layers, dropout, rng)
-        opt.step(flat, g)
+        e, _ = gradient(flat, x[idx], y[idx], n_in, layers, dropout, rng, out=grad)
+        opt.step(flat, grad)
         sse += e
         rows += len(idx)
     return sse, rows, steps

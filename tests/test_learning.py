@@ -66,6 +66,25 @@ def test_fit_beats_the_mean(spark, shard_batches):
     assert [e for e, _, _ in res.history] == list(range(1, 41))
 
 
+def test_more_rows_make_longer_shards_not_more(spark, monkeypatch):
+    df, layers = learnable(spark), [8, 1]
+    batches = df.where("split = 'train'").count() // 32
+    start = network.init(3, layers, 7)
+    monkeypatch.setattr(fitting, "MAX_SHARDS", 4)
+    got = fitting.fit(spark, df, 3, layers, start, epochs=2, shard_batches=1)
+    monkeypatch.setattr(fitting, "MAX_SHARDS", 1_000)
+    want = fitting.fit(spark, df, 3, layers, start, epochs=2, shard_batches=-(-batches // 4))
+    np.testing.assert_allclose(got.weights, want.weights, rtol=1e-6)
+    assert got.steps == want.steps == 2 * batches
+
+
+def test_windows_keep_all_rows_in_order():
+    parts = [(np.arange(n)[:, None] + at, np.arange(n) + at) for at, n in ((0, 3), (3, 0), (3, 14), (17, 2))]
+    pieces = list(fitting._windows(parts, 4))
+    assert [len(y) for _, y in pieces] == [4, 4, 4, 4, 3]
+    assert np.concatenate([y for _, y in pieces]).tolist() == np.concatenate([x[:, 0] for x, _ in pieces]).tolist() == list(range(19))
+
+
 def test_split_is_stable_and_near_share(spark):
     df = spark.range(4000).withColumnRenamed("id", "game_id").withColumn("team", F.lit("T"))
     a = {r["game_id"]: r["split"] for r in train_test_split(df).collect()}
