@@ -1,5 +1,7 @@
 """The network, its fitting and scoring, and the model table."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from dugout import schemas
 from dugout.learn import fit as fitting
 from dugout.learn import network
 from dugout.plans.training import minibatches, train_test_split
+from dugout.session import at_once
 from dugout.sources import models as registry
 
 SMALL = [8, 4, 1]
@@ -122,3 +125,13 @@ def test_latest_model_and_save(spark, tmp_path):
     assert len(ids) == 4 and len(set(ids)) == 4
     loaded = registry.fetch_weights(registry.model_load(saved, name="att").where(F.col("file_id").isin(ids)))
     assert loaded["weights"] == [0.7, 0.2]
+
+
+def test_independent_jobs_run_side_by_side(spark):
+    both = threading.Barrier(2, timeout=60)
+
+    def job(n):
+        both.wait()
+        return spark.range(n).count()
+
+    assert at_once(spark, lambda: job(3), lambda: job(5)) == [3, 5]
