@@ -32,6 +32,14 @@ def test_ratings_of_unlinked_groups_average_zero(spark):
     assert ratings.team_ratings(games.limit(0)).count() == 0
 
 
+def test_rating_rounds_do_not_shuffle_the_pairs(spark, monkeypatch):
+    plans, plain = [], ratings._written
+    monkeypatch.setattr(ratings, "_written", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or plain(rows))
+    games = spark.createDataFrame([(2020, "a", "b", 3), (2020, "b", "c", 4)], "season int, home string, away string, margin long")
+    ratings.team_ratings(games).count()
+    assert len(plans) > 2 and all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans[2:])
+
+
 def check_ratings(got, games):
     assert len(got) == len(set(zip(games.season, games.home)) | set(zip(games.season, games.away)))
     for season, played in games.groupby("season"):
