@@ -96,6 +96,11 @@ def gradient(flat, x, y, n_in, layers, dropout: float, rng, out: np.ndarray | No
 
 # Parameters that Adam updates at a time.
 BLOCK = 32_768
+# The moments of a weight without gradient (behind a unit that never fires) shrink towards
+# zero for ever, and processors handle the smallest floats many times more slowly. So moments
+# below NOTHING, which no longer move a weight, become zero every so many steps; a moment
+# does not pass from there to the smallest floats in between.
+NOTHING, SWEEP_STEPS = 1e-30, 128
 
 
 class Adam:
@@ -133,6 +138,9 @@ class Adam:
             np.divide(m, tmp, out=tmp)
             tmp *= lr_t
             flat[at:at + BLOCK] -= tmp
+            if self.t % SWEEP_STEPS == 0:
+                m[np.abs(m) < NOTHING] = 0
+                v[v < NOTHING] = 0
 
 
 TRAIN_DTYPE = np.float32

@@ -36,6 +36,15 @@ def test_gradient_matches_finite_differences():
         assert g[i] == pytest.approx(num, rel=1e-4, abs=1e-7)
 
 
+def test_moments_without_gradient_become_zero():
+    opt, flat = network.Adam(3, dtype=np.float32), np.ones(3, np.float32)
+    for k in range(3000):
+        opt.step(flat, np.array([k == 0, 0.5, 0], np.float32))
+        held = np.abs(opt.m[opt.m != 0])
+        assert (held >= np.finfo(np.float32).tiny).all()
+    assert opt.m[0] == 0 and opt.m[1] == pytest.approx(0.5)
+
+
 def test_score_matches_numpy(spark):
     w = network.init(2, SMALL, seed=3)
     rows = [(1, 0.5, 0.25), (2, -1.0, 2.0), (3, None, 1.0)]
